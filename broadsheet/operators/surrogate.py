@@ -20,24 +20,28 @@ def _bucket(hash_col: str, prefix: int) -> Column:
     return F.substring(F.col(hash_col), 1, prefix)
 
 
-def bucket_offsets(df: DataFrame, hash_col: str, prefix: int = 3) -> DataFrame:
-    """Rows per hash-prefix bucket and the number of rows in all earlier buckets."""
-    counts = df.groupBy(_bucket(hash_col, prefix).alias(_BUCKET)).agg(F.count(F.lit(1)).alias("__n"))
-    earlier = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    return counts.select(_BUCKET, F.coalesce(F.sum("__n").over(earlier), F.lit(0)).cast("bigint").alias(_OFFSET))
+def bucket_offsets(df: DataFrame, hash_col: str, prefix: int = 3, leading: tuple[str, ...] = ()) -> DataFrame:
+    """Rows per (leading columns, hash-prefix) bucket and the number of rows in all earlier buckets."""
+    keys = [*leading, _BUCKET]
+    counts = df.groupBy(*leading, _bucket(hash_col, prefix).alias(_BUCKET)).agg(F.count(F.lit(1)).alias("__n"))
+    earlier = Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    return counts.select(*keys, F.coalesce(F.sum("__n").over(earlier), F.lit(0)).cast("bigint").alias(_OFFSET))
 
 
 def assign_surrogate_keys(df: DataFrame, hash_col: str, out_col: str, start_after: Column | int = 0,
-                          prefix: int = 3) -> DataFrame:
-    """Add ``out_col`` = ``start_after`` + rank of ``hash_col`` (1-based, ascending, no gaps).
-
-    ``hash_col`` must be unique and hex-encoded. ``start_after`` may be a literal or a
-    column (for example, the current maximum key of a table being extended).
+                          prefix: int = 3, leading: tuple[str, ...] = ()) -> DataFrame:
+    """Add ``out_col`` = ``start_after`` + rank by (``leading``, ``hash_col``), 1-based, with no gaps.
+
+    ``hash_col`` must be unique and hex-encoded. ``leading`` columns, when given, order
+    before the hash (for example, the day a key first appeared); the bucket table then
+    has one row per distinct leading value and prefix, so keep them coarse.
+    ``start_after`` may be a literal or a column (for example, the current maximum key
+    of a table being extended).
     """
-    offsets = F.broadcast(bucket_offsets(df, hash_col, prefix))
-    within = Window.partitionBy(_BUCKET).orderBy(F.col(hash_col))
+    offsets = F.broadcast(bucket_offsets(df, hash_col, prefix, leading))
+    within = Window.partitionBy(*leading, _BUCKET).orderBy(F.col(hash_col))
     start = F.lit(start_after) if isinstance(start_after, int) else start_after
     keyed = (df.withColumn(_BUCKET, _bucket(hash_col, prefix))
-             .join(offsets, _BUCKET)
+             .join(offsets, [*leading, _BUCKET])
              .withColumn(out_col, (start + F.col(_OFFSET) + F.row_number().over(within)).cast("bigint")))
     return keyed.select(*df.columns, out_col)

@@ -66,7 +66,8 @@ class Warehouse:
         return spark.catalog.tableExists(table, self.database(layer))
 
     def table(self, spark: SparkSession, layer: str, table: str) -> DataFrame:
-        """Read a registered table."""
+        """Read a registered table, re-listing its files (another session may have rewritten it)."""
+        spark.catalog.refreshTable(self.name(layer, table))
         return spark.table(self.name(layer, table))
 
     def scratch(self, purpose: str) -> str:
