@@ -57,3 +57,10 @@ def draw_flag(h: Column, threshold_num: int = 1, threshold_den: int = 2,
     """``true_val`` when ``u > threshold_num / threshold_den``, else ``false_val``."""
     return F.when(h * F.lit(threshold_den) > F.lit(threshold_num * TWO_POW_32), F.lit(true_val)).otherwise(
         F.lit(false_val))
+
+
+def hash_key_sql(*parts: str) -> str:
+    """The :func:`hash_key` of SQL column expressions, as SQL text (Spark or DuckDB dialect)."""
+    enc = [f"CASE WHEN {p} IS NULL THEN '-' ELSE CAST(length(CAST({p} AS VARCHAR)) AS VARCHAR) || ':' || "
+           f"CAST({p} AS VARCHAR) END" for p in parts]
+    return "sha256(" + " || ".join(enc) + ")"

@@ -93,3 +93,11 @@ def add_kpis_from_micros(df: DataFrame, impression: str = "impression", clicks:
         "calc_cpc": cpc_from_micros(cost_micros, clicks),
         "calc_rpm": rpm_from_micros(revenue_micros, impression),
     })
+
+
+def ratio_half_up_sql(num: str, den: str, decimals: int, num_scale: int = 1, den_scale: int = 1) -> str:
+    """:func:`ratio_half_up` as SQL text (DuckDB dialect), for cross-checking in another engine."""
+    p = 10 ** decimals
+    mag = f"((2 * abs({num}) * {p * num_scale} + ({den}) * {den_scale}) // (2 * ({den}) * {den_scale}))"
+    return (f"(CASE WHEN ({den}) IS NULL OR ({den}) <= 0 THEN 0.0 WHEN ({num}) IS NULL THEN NULL "
+            f"ELSE CAST(sign({num}) * {mag} AS DOUBLE) / {p} END)")

@@ -25,3 +25,21 @@ def lookup(fact: DataFrame, dim: DataFrame, on: str | list[str], how: str = "lef
            max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Join ``fact`` to a keyed ``dim``, broadcasting the dimension when it is small enough."""
     return fact.join(bounded_broadcast(dim, max_rows), on, how)
+
+
+# Output rows one task of a product or fan-out join should produce.
+ROWS_PER_TASK = 2_000_000
+
+
+def spread_for_product(driver: DataFrame, fan_out: int, key: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Hash-partition the side that drives a product so each task emits about ``rows_per_task`` rows.
+
+    A small driving side (a few thousand readers) would otherwise sit in one partition
+    and a single task would generate the whole product. ``fan_out`` is the number of
+    output rows each driving row produces.
+    """
+    rows = driver.count()
+    spark = driver.sparkSession
+    parallelism = spark.sparkContext.defaultParallelism
+    n = max(parallelism, -(-rows * max(fan_out, 1) // rows_per_task))
+    return driver.repartition(int(n), key)

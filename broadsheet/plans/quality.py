@@ -14,6 +14,24 @@ from broadsheet.operators.joins import lookup
 from broadsheet.sources.tables import overwrite_table, read_source
 from broadsheet.warehouse import Warehouse
 
+# Reference SQL (DuckDB) used to cross-check the Spark plans.
+DEDUP_AD_EVENTS_SQL = "SELECT DISTINCT ON (event_id) * FROM ad_events"
+LATE_EVENT_QUARANTINE_SQL = (
+    "SELECT DISTINCT ON (event_id) event_id, event_ts, ingested_at, CAST(timezone('UTC', event_ts) AS DATE) AS "
+    "event_date, CAST(floor((epoch_us(ingested_at) - epoch_us(event_ts)) / 1e6) AS BIGINT) AS lag_seconds "
+    "FROM ad_events WHERE epoch_us(ingested_at) - epoch_us(event_ts) > CAST(172800000000 AS BIGINT)")
+ORPHAN_AD_EVENTS_SQL = (
+    "SELECT DISTINCT ON (event_id) event_id, ad_id, article_id, "
+    "ad_id NOT IN (SELECT ad_id FROM bronze_ads) AS missing_ad, "
+    "article_id NOT IN (SELECT article_id FROM bronze_articles) AS missing_article FROM ad_events "
+    "WHERE ad_id NOT IN (SELECT ad_id FROM bronze_ads) OR article_id NOT IN (SELECT article_id FROM bronze_articles)")
+ARTICLES_WITHOUT_AUTHOR_SQL = (
+    "WITH a AS (SELECT article_id, min(author_id) AS author_id FROM bronze_articles GROUP BY article_id "
+    "HAVING count(author_id) > 0 UNION ALL SELECT article_id, NULL FROM bronze_articles GROUP BY article_id "
+    "HAVING count(author_id) = 0) "
+    "SELECT article_id, author_id, CASE WHEN author_id IS NULL THEN 'no_author' ELSE 'unknown_author' END AS reason "
+    "FROM a WHERE author_id IS NULL OR author_id NOT IN (SELECT author_id FROM bronze_authors)")
+
 # Raw tables of the publisher, in profiling order.
 BRONZE_TABLES = ("bronze_users", "bronze_authors", "bronze_articles", "bronze_ads", "article_updates",
                  "ad_events", "page_views")

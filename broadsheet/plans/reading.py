@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from broadsheet.functions.kpis import ratio_half_up
+from broadsheet.functions.kpis import ratio_half_up, ratio_half_up_sql
 from broadsheet.functions.text import fold
 from broadsheet.functions.timecols import utc_date, utc_hour
 from broadsheet.operators.dedup import keep_smallest
@@ -19,8 +19,31 @@ from broadsheet.operators.joins import lookup
 from broadsheet.operators.sessions import sessions
 from broadsheet.sources.tables import read_source
 
-RT = F.col("read_time_seconds")
-SCROLL = F.col("scroll_depth")
+# Reference SQL (DuckDB) used to cross-check the Spark plans.
+DAILY_ACTIVE_READERS_SQL = (
+    "WITH v AS (SELECT *, CAST(timezone('UTC', event_ts) AS DATE) AS d FROM page_views), "
+    "f AS (SELECT user_id, min(d) AS d FROM v WHERE user_id IS NOT NULL GROUP BY user_id), "
+    "n AS (SELECT d, count(*) AS k FROM f GROUP BY d) "
+    "SELECT v.d AS event_date, count(*) AS views, count(DISTINCT user_id) AS readers, "
+    "count(*) FILTER (WHERE user_id IS NULL) AS anonymous_views, CAST(coalesce(any_value(n.k), 0) AS BIGINT) "
+    "AS new_readers FROM v LEFT JOIN n ON v.d = n.d GROUP BY v.d")
+CTR_BY_SCROLL_BUCKET_SQL = (
+    "WITH v AS (SELECT CAST(least(floor(scroll_depth / 10) * 10, 90) AS INTEGER) AS bucket, clicked_ad "
+    "FROM page_views WHERE ad_id IS NOT NULL AND scroll_depth BETWEEN 0 AND 100), "
+    "g AS (SELECT bucket, count(*) AS ad_views, count(*) FILTER (WHERE clicked_ad = 1) AS clicks FROM v GROUP BY 1) "
+    f"SELECT *, {ratio_half_up_sql('clicks', 'ad_views', 4)} AS ctr FROM g")
+AD_FILL_RATE_SQL = (
+    "WITH g AS (SELECT article_id, CAST(timezone('UTC', event_ts) AS DATE) AS event_date, count(*) AS views, "
+    "count(ad_id) AS ad_views, count(DISTINCT ad_id) AS distinct_ads FROM page_views GROUP BY ALL) "
+    f"SELECT article_id, event_date, views, ad_views, {ratio_half_up_sql('ad_views', 'views', 4)} AS fill_rate, "
+    "distinct_ads FROM g")
+BOT_READER_DETECTION_SQL = (
+    "WITH g AS (SELECT user_id, count(*) AS views, count(*) FILTER (WHERE read_time_seconds >= 0) AS measured_views, "
+    "count(*) FILTER (WHERE read_time_seconds BETWEEN 0 AND 2) AS s, count(*) FILTER (WHERE clicked_ad = 1) AS "
+    "ad_clicks FROM page_views WHERE user_id IS NOT NULL GROUP BY user_id) "
+    f"SELECT user_id, views, measured_views, {ratio_half_up_sql('s', 'measured_views', 4)} AS short_share, ad_clicks "
+    "FROM g WHERE views >= 200 AND measured_views > 0 AND s * 10 >= measured_views * 9")
+
 
 
 def _views(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,13 +51,13 @@ def _views(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _measured_rt() -> Column:
-    return F.when(RT >= 0, RT)
+    return F.when(F.col("read_time_seconds") >= 0, F.col("read_time_seconds"))
 
 
 def _scroll_cents() -> Column:
     # Scroll depth has two decimals; summing it as integer hundredths keeps means exact
     # and independent of partitioning.
-    return F.when((SCROLL >= 0) & (SCROLL <= 100), F.round(SCROLL.cast("decimal(12,2)") * 100, 0).cast("bigint"))
+    return F.when((F.col("scroll_depth") >= 0) & (F.col("scroll_depth") <= 100), F.round(F.col("scroll_depth").cast("decimal(12,2)") * 100, 0).cast("bigint"))
 
 
 def depth_partials() -> list[Column]:
@@ -101,7 +124,7 @@ def bot_reader_detection(spark: SparkSession, tables_dir: str, min_views: int =
     per = v.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("views"),
         F.count(_measured_rt()).alias("measured_views"),
-        F.count_if((RT >= 0) & (RT <= short_seconds)).alias("short_views"),
+        F.count_if((F.col("read_time_seconds") >= 0) & (F.col("read_time_seconds") <= short_seconds)).alias("short_views"),
         F.count_if(F.col("clicked_ad") == 1).alias("ad_clicks"))
     num, den = min_share
     flagged = per.filter((F.col("views") >= min_views) & (F.col("measured_views") > 0)
@@ -180,8 +203,8 @@ def hourly_traffic_by_location(spark: SparkSession, tables_dir: str) -> DataFram
 
 def ctr_by_scroll_bucket(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ad click-through by scroll-depth decile (100 % falls in the 90 bucket)."""
-    v = _views(spark, tables_dir).filter(F.col("ad_id").isNotNull() & (SCROLL >= 0) & (SCROLL <= 100))
-    bucket = F.least(F.floor(SCROLL / 10) * 10, F.lit(90)).cast("int")
+    v = _views(spark, tables_dir).filter(F.col("ad_id").isNotNull() & (F.col("scroll_depth") >= 0) & (F.col("scroll_depth") <= 100))
+    bucket = F.least(F.floor(F.col("scroll_depth") / 10) * 10, F.lit(90)).cast("int")
     out = v.groupBy(bucket.alias("bucket")).agg(
         F.count(F.lit(1)).alias("ad_views"),
         F.count_if(F.col("clicked_ad") == 1).alias("clicks"))

@@ -20,6 +20,10 @@ def overwrite_table(df: DataFrame, wh: Warehouse, layer: str, table: str,
     earlier attempt left behind, instead of failing on a non-empty location.
     """
     spark = df.sparkSession
+    if partition_by:
+        # Group rows by partition value before writing so each partition gets few files;
+        # adaptive execution splits a partition value that holds too many rows.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").format("parquet").option("path", wh.path(layer, table))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
