@@ -2,7 +2,8 @@
 
 A Spark ML logistic regression over the view's own measures and the ad and article
 attributes. Training and scoring are distributed; the model itself is a few dozen
-coefficients. Views with ``view_id % 5 == 0`` are held out and scored.
+coefficients. One view in five is held out and scored, chosen by a hash of ``view_id``
+(the ids themselves can share a residue, so ``view_id % 5`` alone may select nothing).
 """
 
 from __future__ import annotations
@@ -56,11 +57,11 @@ def propensity_pipeline() -> Pipeline:
 
 
 def click_propensity_model(spark: SparkSession, tables_dir: str, holdout_mod: int = 5) -> DataFrame:
-    """Train on views with an ad (view_id % 5 != 0) and score the held-out ones."""
+    """Train on views with an ad outside the holdout and score the held-out ones."""
     ads = keep_smallest(read_source(spark, tables_dir, "bronze_ads").select(*DIM_ADS.columns), DIM_ADS.key,
                         DIM_ADS.tiebreak)
     feats = click_features(read_source(spark, tables_dir, "page_views"), ads, article_attrs(spark, tables_dir))
-    is_test = F.pmod(F.col("view_id"), F.lit(holdout_mod)) == 0
+    is_test = F.pmod(F.xxhash64("view_id"), F.lit(holdout_mod)) == 0
     model = propensity_pipeline().fit(feats.filter(~is_test))
     scored = model.transform(feats.filter(is_test))
     return scored.select("view_id", vector_to_array("probability")[1].alias("click_probability"))

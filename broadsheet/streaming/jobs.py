@@ -27,9 +27,10 @@ from broadsheet.plans.silver import bronze_name
 from broadsheet.sources.tables import overwrite_table, read_source
 from broadsheet.warehouse import Warehouse
 
-# Copies of an event are identical, arrival time included, and the log is stored in
-# arrival order, so state for an event id can be dropped shortly after it arrives.
-DEDUP_DELAY = "1 hour"
+# Copies of an event are identical, arrival time included, and the log streams in
+# arrival order, so state for an event id can be dropped once arrivals have moved on.
+# The delay tolerates landing files that are picked up out of order by up to two days.
+DEDUP_DELAY = "2 days"
 
 
 def table_source(tables_dir: str, name: str) -> str:
