@@ -36,6 +36,16 @@ def hash_key(*parts: Column | str) -> Column:
     return F.sha2(F.concat(*[encode_part(p) for p in parts]), 256)
 
 
+def encoded_parts(*parts: Column | str) -> Column:
+    """The string :func:`hash_key` hashes: parts encoded and concatenated in order.
+
+    Encodings concatenate, so a key can be built from a prefix computed once and a
+    suffix computed once (``sha2(concat(prefix, suffix), 256)``) when one side of a
+    join repeats.
+    """
+    return F.concat(*[encode_part(p) for p in parts])
+
+
 def keyed_draw(salt: str, key: Column | str, seed: int = DEFAULT_SEED) -> Column:
     """Integer in [0, 2^32): the first 8 hex digits of md5('<seed>|<salt>|<key>')."""
     text = F.concat(F.lit(f"{seed}|{salt}|"), _as_col(key).cast("string"))

@@ -40,3 +40,28 @@ def test_late_event_quarantine(spark, odd_dir):
     got = rows_of(Q.late_event_quarantine(spark, odd_dir))
     assert got == duck_rows(duck(odd_dir), Q.LATE_EVENT_QUARANTINE_SQL)
     assert all(r[4] > 48 * 3600 for r in got)
+
+
+def test_fact_ad_performance_matches_reference_sql(spark, small_dir):
+    from broadsheet.plans import gold
+    got = rows_of(gold.fact_ad_performance(spark, small_dir))
+    approx_equal_rows(got, duck_rows(duck(small_dir), gold.FACT_AD_PERFORMANCE_SQL))
+
+
+def test_fact_article_engagement_matches_reference_sql(spark, small_dir):
+    from broadsheet.plans import gold
+    df = gold.fact_article_engagement(spark, small_dir)
+    con = duck(small_dir)
+    want = con.execute(f"SELECT count(*), count(DISTINCT fact_article_engagement_hash_key), "
+                       f"sum(read_time_seconds), sum(clicked_ad), sum(CAST(scroll_depth * 100 AS BIGINT)), "
+                       f"count(dim_ads_sk_id), sum(dim_users_sk_id * dim_articles_sk_id + coalesce(dim_ads_sk_id, 0)) "
+                       f"FROM ({gold.FACT_ARTICLE_ENGAGEMENT_SQL})").fetchone()
+    from pyspark.sql import functions as F
+    got = df.agg(F.count(F.lit(1)), F.count_distinct("fact_article_engagement_hash_key"), F.sum("read_time_seconds"),
+                 F.sum("clicked_ad"), F.sum(F.round(F.col("scroll_depth") * 100).cast("bigint")),
+                 F.count("dim_ads_sk_id"),
+                 F.sum(F.col("dim_users_sk_id") * F.col("dim_articles_sk_id") + F.coalesce("dim_ads_sk_id", F.lit(0))))
+    assert tuple(got.first()) == tuple(want)
+    sample = rows_of(df.filter(F.col("dim_users_sk_id") <= 3))
+    want_rows = duck_rows(con, f"SELECT * FROM ({gold.FACT_ARTICLE_ENGAGEMENT_SQL}) WHERE dim_users_sk_id <= 3")
+    approx_equal_rows(sample, want_rows)
