@@ -49,6 +49,10 @@ def keep_latest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     return out.select(*df.columns)
 
 
-def drop_redelivered(df: DataFrame, key: str = "event_id") -> DataFrame:
-    """One row per ``key`` where rows sharing the key are identical copies."""
-    return df.dropDuplicates([key])
+def drop_redelivered(df: DataFrame) -> DataFrame:
+    """One row per event where rows sharing an event key are identical copies.
+
+    A whole-row ``distinct`` is a hash aggregation without a sort, unlike keeping the
+    first row per key.
+    """
+    return df.distinct()

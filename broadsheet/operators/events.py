@@ -11,16 +11,21 @@ from broadsheet.functions.kpis import add_kpis_from_micros
 from broadsheet.functions.text import EVENT_TYPES, event_type
 
 TYPE = "type"
+# Columns the delivery reports read; the URL and arrival time stay out of the shuffle.
+EVENT_COLUMNS = ("event_id", "event_ts", "ad_id", "article_id", "user_id", "cost_micros", "revenue_micros")
 
 
-def counted_events(ad_events: DataFrame) -> DataFrame:
+def counted_events(ad_events: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
     """Events of a known type, one row per event_id, with the normalised ``type`` column.
 
-    Redelivered copies are identical, so dropping them is a keyed distinct; the type
-    filter runs first so that the shuffle only carries rows that count.
+    Redelivered copies are identical rows, so removing them is a plain ``distinct`` over
+    the projected columns: a hash aggregation keyed by the whole (small) row, with no
+    sort, spread evenly whatever the ad. The type filter and the projection run first so
+    that the shuffle only carries what counts.
     """
-    typed = ad_events.withColumn(TYPE, event_type("event_type"))
-    return typed.filter(F.col(TYPE).isin(*EVENT_TYPES)).dropDuplicates(["event_id"])
+    cols = list(dict.fromkeys(["event_id", *columns]))
+    typed = ad_events.select(*cols, event_type("event_type").alias(TYPE))
+    return typed.filter(F.col(TYPE).isin(*EVENT_TYPES)).distinct()
 
 
 def type_count(kind: str) -> Column:

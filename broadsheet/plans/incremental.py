@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet.functions.timecols import utc_date
-from broadsheet.operators.events import counted_events
+from broadsheet.operators.events import EVENT_COLUMNS, counted_events
 from broadsheet.operators.upsert import upsert_table
 from broadsheet.plans.ad_analytics import ad_daily_kpis_df
 from broadsheet.sources.tables import read_source
@@ -52,7 +52,8 @@ def apply_load(events: DataFrame, load, wh: Warehouse, table: str = "ad_daily_kp
 def run_incremental(spark: SparkSession, ad_events: DataFrame, wh: Warehouse, unit: str = "day",
                     table: str = "ad_daily_kpis") -> DataFrame:
     """Apply every load not yet recorded, in arrival order; return the KPI table."""
-    events = counted_events(ad_events).withColumn("__load", load_start("ingested_at", unit))
+    events = counted_events(ad_events, (*EVENT_COLUMNS, "ingested_at"))
+    events = events.withColumn("__load", load_start("ingested_at", unit))
     done = applied_loads(spark, wh)
     # One row per load period, in order.
     loads = [r[0] for r in events.select("__load").distinct().orderBy("__load").collect()]

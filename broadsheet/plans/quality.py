@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.text import EVENT_TYPES, event_type
 from broadsheet.functions.timecols import utc_date, whole_seconds_between
+from broadsheet.operators.dedup import drop_redelivered
 from broadsheet.operators.dimensions import DIM_ARTICLES, DIMENSIONS, key_versions, primary_articles
 from broadsheet.operators.joins import lookup
 from broadsheet.sources.tables import overwrite_table, read_source
@@ -86,8 +87,7 @@ def _present(df: DataFrame, key: str, flag: str) -> DataFrame:
 
 def orphan_ad_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events whose ad or article is missing from the extracts (keys compared exactly)."""
-    events = read_source(spark, tables_dir, "ad_events").select("event_id", "ad_id", "article_id").dropDuplicates(
-        ["event_id"])
+    events = read_source(spark, tables_dir, "ad_events").select("event_id", "ad_id", "article_id").distinct()
     ads = _present(read_source(spark, tables_dir, "bronze_ads"), "ad_id", "__ad")
     arts = _present(read_source(spark, tables_dir, "bronze_articles"), "article_id", "__art")
     j = lookup(lookup(events, ads, "ad_id", "left"), arts, "article_id", "left")
@@ -120,7 +120,7 @@ def articles_without_author(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedup_ad_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ad-server log with redelivered copies removed: one row per event_id, unchanged."""
-    return read_source(spark, tables_dir, "ad_events").dropDuplicates(["event_id"])
+    return drop_redelivered(read_source(spark, tables_dir, "ad_events"))
 
 
 def split_ad_events(ad_events: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -129,7 +129,7 @@ def split_ad_events(ad_events: DataFrame) -> tuple[DataFrame, DataFrame]:
     negative = ((F.col("cost_micros") < 0) | (F.col("revenue_micros") < 0))
     reason = (F.when(~norm.isin(*EVENT_TYPES) | norm.isNull(), F.lit("unknown_type"))
               .when(F.coalesce(negative, F.lit(False)), F.lit("negative_amount")))
-    tagged = ad_events.dropDuplicates(["event_id"]).withColumn("reason", reason)
+    tagged = drop_redelivered(ad_events).withColumn("reason", reason)
     valid = tagged.filter(F.col("reason").isNull()).withColumn("event_type", norm).drop("reason")
     invalid = tagged.filter(F.col("reason").isNotNull())
     return valid.select(*ad_events.columns), invalid
@@ -169,7 +169,8 @@ LATE_LAG_HOURS = 48
 def late_events(ad_events: DataFrame, lag_hours: int = LATE_LAG_HOURS) -> DataFrame:
     """Events that reached the log more than ``lag_hours`` after they happened."""
     lag_us = F.unix_micros("ingested_at") - F.unix_micros("event_ts")
-    late = ad_events.dropDuplicates(["event_id"]).filter(lag_us > F.lit(lag_hours * 3_600_000_000))
+    late = ad_events.select("event_id", "event_ts", "ingested_at").distinct().filter(
+        lag_us > F.lit(lag_hours * 3_600_000_000))
     return late.select("event_id", "event_ts", "ingested_at", utc_date("event_ts").alias("event_date"),
                        whole_seconds_between("event_ts", "ingested_at").alias("lag_seconds"))
 
