@@ -21,7 +21,7 @@ from broadsheet.sources.tables import overwrite_table, read_source
 from broadsheet.warehouse import Warehouse
 
 CHANGE_ORDER = ("updated_at", "change_id")
-# Reference SQL (DuckDB) used to cross-check the Spark plan.
+# Independent DuckDB SQL used to cross-check the Spark plan.
 LATEST_ARTICLE_VERSIONS_SQL = (
     "SELECT change_id, article_id, author_id, title, category, publish_date, language, updated_at FROM ("
     "SELECT *, row_number() OVER (PARTITION BY article_id ORDER BY updated_at DESC, change_id DESC) AS rn "

@@ -15,7 +15,7 @@ from broadsheet.operators.joins import lookup
 from broadsheet.sources.tables import overwrite_table, read_source
 from broadsheet.warehouse import Warehouse
 
-# Reference SQL (DuckDB) used to cross-check the Spark plans.
+# Independent DuckDB SQL used to cross-check the Spark plans.
 DEDUP_AD_EVENTS_SQL = "SELECT DISTINCT ON (event_id) * FROM ad_events"
 LATE_EVENT_QUARANTINE_SQL = (
     "SELECT DISTINCT ON (event_id) event_id, event_ts, ingested_at, CAST(timezone('UTC', event_ts) AS DATE) AS "

@@ -19,7 +19,7 @@ from broadsheet.operators.joins import lookup
 from broadsheet.operators.sessions import sessions
 from broadsheet.sources.tables import read_source
 
-# Reference SQL (DuckDB) used to cross-check the Spark plans.
+# Independent DuckDB SQL used to cross-check the Spark plans.
 DAILY_ACTIVE_READERS_SQL = (
     "WITH v AS (SELECT *, CAST(timezone('UTC', event_ts) AS DATE) AS d FROM page_views), "
     "f AS (SELECT user_id, min(d) AS d FROM v WHERE user_id IS NOT NULL GROUP BY user_id), "

@@ -1,4 +1,4 @@
-"""Dimension builds against DuckDB reference SQL, plus key properties on odd rows."""
+"""Dimension builds against independent DuckDB SQL, plus key properties on odd rows."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ SPECS = [(DIM_USERS, silver.DIM_USERS_SQL), (DIM_AUTHORS, silver.DIM_AUTHORS_SQL
 
 @pytest.mark.parametrize("spec,sql", SPECS, ids=[s.name for s, _ in SPECS])
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_dimension_matches_reference_sql(spark, request, spec, sql, which):
+def test_dimension_matches_duckdb_sql(spark, request, spec, sql, which):
     d = request.getfixturevalue(which)
     got = rows_of(build_dimension(read_source(spark, d, silver.bronze_name(spec)), spec))
     assert got == duck_rows(duck(d), sql)

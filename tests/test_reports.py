@@ -1,4 +1,4 @@
-"""Reports over the logs against DuckDB reference SQL, on the small and the odd tables."""
+"""Reports over the logs against independent DuckDB SQL, on the small and the odd tables."""
 
 import pytest
 
@@ -24,12 +24,13 @@ CASES = [
     ("orphan_ad_events", Q.orphan_ad_events, Q.ORPHAN_AD_EVENTS_SQL),
     ("articles_without_author", Q.articles_without_author, Q.ARTICLES_WITHOUT_AUTHOR_SQL),
     ("latest_article_versions", C.latest_article_versions, C.LATEST_ARTICLE_VERSIONS_SQL),
+    ("article_page_rpm", A.article_page_rpm, A.ARTICLE_PAGE_RPM_SQL),
 ]
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_report_matches_reference_sql(spark, request, name, job, sql, which):
+def test_report_matches_duckdb_sql(spark, request, name, job, sql, which):
     d = request.getfixturevalue(which)
     got = rows_of(job(spark, d))
     want = duck_rows(duck(d), sql)
@@ -42,13 +43,13 @@ def test_late_event_quarantine(spark, odd_dir):
     assert all(r[4] > 48 * 3600 for r in got)
 
 
-def test_fact_ad_performance_matches_reference_sql(spark, small_dir):
+def test_fact_ad_performance_matches_duckdb_sql(spark, small_dir):
     from broadsheet.plans import gold
     got = rows_of(gold.fact_ad_performance(spark, small_dir))
     approx_equal_rows(got, duck_rows(duck(small_dir), gold.FACT_AD_PERFORMANCE_SQL))
 
 
-def test_fact_article_engagement_matches_reference_sql(spark, small_dir):
+def test_fact_article_engagement_matches_duckdb_sql(spark, small_dir):
     from broadsheet.plans import gold
     df = gold.fact_article_engagement(spark, small_dir)
     con = duck(small_dir)

@@ -102,3 +102,32 @@ def test_append_rejects_schema_mismatch(spark, tmp_path, small_dir):
     with pytest.raises(L.LandingError):
         L.append_file(spark, os.path.join(small_dir, "page_views.parquet"), "parquet", wh, "ad_events")
     assert wh.table(spark, "bronze", "ad_events").count() == 2 * spark.read.parquet(src).count()
+
+
+def test_zorder_rewrite_keeps_rows_and_skips_files(spark, small_dir):
+    from broadsheet.plans import gold
+    out = gold.zorder_write(spark, small_dir, files=16)
+    fact = gold.fact_ad_performance(spark, small_dir).select(
+        "dim_ads_sk_id", "dim_articles_sk_id", "fact_ad_performance_hash_key")
+    assert rows_of(out) == rows_of(fact)
+    files = out.select(F.input_file_name().alias("f")).distinct().count()
+    assert files == 16
+    for col in ("dim_ads_sk_id", "dim_articles_sk_id"):
+        touched = out.filter(F.col(col) == 7).select(F.input_file_name()).distinct().count()
+        assert touched <= files // 2, (col, touched)
+
+
+def test_incremental_kpis_equal_full_recompute_and_rerun_is_noop(spark, odd_dir):
+    from broadsheet.plans import ad_analytics, incremental
+    wh = Warehouse.fresh(spark, "test")
+    log = read_source(spark, odd_dir, "ad_events")
+    first = rows_of(incremental.run_incremental(spark, log, wh, unit="week"))
+    assert first == rows_of(ad_analytics.ad_daily_kpis(spark, odd_dir))
+    again = rows_of(incremental.run_incremental(spark, log, wh, unit="week"))
+    assert again == first
+    # Re-applying an already applied load recomputes the same rows.
+    from broadsheet.operators.events import EVENT_COLUMNS, counted_events
+    ev = counted_events(log, (*EVENT_COLUMNS, "ingested_at")).withColumn(
+        "__load", incremental.load_start("ingested_at", "week"))
+    last = ev.agg(F.max("__load")).first()[0]
+    assert rows_of(incremental.apply_load(ev, last, wh)) == first
