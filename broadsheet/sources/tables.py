@@ -13,14 +13,14 @@ def read_source(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def overwrite_table(df: DataFrame, wh: Warehouse, layer: str, table: str,
-                    partition_by: tuple[str, ...] = ()) -> DataFrame:
+                    partition_by: tuple[str, ...] = (), rebalance: bool = True) -> DataFrame:
     """Create or replace a Parquet table at its warehouse location and return it read back.
 
     The explicit path makes a rerun after an interrupted write replace any files the
     earlier attempt left behind, instead of failing on a non-empty location.
     """
     spark = df.sparkSession
-    if partition_by:
+    if partition_by and rebalance:
         # Group rows by partition value before writing so each partition gets few files;
         # adaptive execution splits a partition value that holds too many rows.
         df = df.hint("rebalance", *partition_by)
