@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from broadsheet.functions.keys import hash_key
+from broadsheet.functions.keys import hash_key, hash_key_sql
 from broadsheet.functions.timecols import utc_date
 from broadsheet.operators.dedup import keep_latest
 from broadsheet.operators.dimensions import DIM_ARTICLES, DimensionSpec, build_dimension
 from broadsheet.operators.surrogate import assign_surrogate_keys
 from broadsheet.operators.upsert import upsert_table
+from broadsheet.plans.silver import DIM_ARTICLES_SQL
 from broadsheet.sources.tables import overwrite_table, read_source
 from broadsheet.warehouse import Warehouse
 
@@ -26,6 +27,19 @@ LATEST_ARTICLE_VERSIONS_SQL = (
     "SELECT change_id, article_id, author_id, title, category, publish_date, language, updated_at FROM ("
     "SELECT *, row_number() OVER (PARTITION BY article_id ORDER BY updated_at DESC, change_id DESC) AS rn "
     "FROM article_updates) WHERE rn = 1")
+_H_SQL = hash_key_sql("article_id", "author_id")
+_ARTICLE_COLS_SQL = "article_id, author_id, title, category, publish_date, language"
+UPSERT_DIM_ARTICLES_SQL = (
+    f"WITH dim AS ({DIM_ARTICLES_SQL}), ch AS (SELECT *, {_H_SQL} AS h FROM article_updates), "
+    f"l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY h ORDER BY updated_at DESC, change_id DESC) "
+    f"AS rn FROM ch) WHERE rn = 1), "
+    f"upd AS (SELECT l.article_id, l.author_id, l.title, l.category, l.publish_date, l.language, "
+    f"l.h AS dim_articles_hash_key, d.dim_articles_sk_id FROM l JOIN dim d ON l.h = d.dim_articles_hash_key), "
+    f"ins AS (SELECT {_ARTICLE_COLS_SQL}, h AS dim_articles_hash_key, CAST((SELECT max(dim_articles_sk_id) FROM dim) "
+    f"+ row_number() OVER (ORDER BY h) AS BIGINT) AS dim_articles_sk_id FROM l "
+    f"WHERE h NOT IN (SELECT dim_articles_hash_key FROM dim)) "
+    f"SELECT * FROM dim WHERE dim_articles_hash_key NOT IN (SELECT h FROM l) UNION ALL SELECT * FROM upd "
+    f"UNION ALL SELECT * FROM ins")
 CHANGE_COLUMNS = ("change_id", "article_id", "author_id", "title", "category", "publish_date", "language",
                   "updated_at")
 

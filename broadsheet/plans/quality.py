@@ -33,6 +33,26 @@ ARTICLES_WITHOUT_AUTHOR_SQL = (
     "SELECT article_id, author_id, CASE WHEN author_id IS NULL THEN 'no_author' ELSE 'unknown_author' END AS reason "
     "FROM a WHERE author_id IS NULL OR author_id NOT IN (SELECT author_id FROM bronze_authors)")
 
+ORPHAN_PAGE_VIEWS_SQL = (
+    "SELECT view_id, article_id, user_id, article_id NOT IN (SELECT article_id FROM bronze_articles) AS "
+    "missing_article, coalesce(user_id NOT IN (SELECT user_id FROM bronze_users), false) AS missing_user "
+    "FROM page_views WHERE article_id NOT IN (SELECT article_id FROM bronze_articles) "
+    "OR (user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM bronze_users))")
+_DIM_ROWS = (("bronze_users", "user_id", "user_id, location"),
+             ("bronze_authors", "author_id", "author_id, name, department, language_specialization"),
+             ("bronze_ads", "ad_id", "ad_id, ad_type, advertiser, format"),
+             ("bronze_articles", "article_id || '|' || coalesce(author_id, '')",
+              "article_id, author_id, title, category, publish_date, language"))
+DIM_KEY_CONFLICTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, {k} AS key_value, count(DISTINCT ({cols})) AS versions, count(*) AS copies "
+    f"FROM {t} GROUP BY {k} HAVING count(DISTINCT ({cols})) >= 2" for t, k, cols in _DIM_ROWS)
+AD_EVENTS_TO_SILVER_SQL = (
+    "SELECT DISTINCT event_id, event_ts, ingested_at, lower(trim(event_type)) AS event_type, ad_id, article_id, "
+    "user_id, cost_micros, revenue_micros, click_url FROM ad_events WHERE lower(trim(event_type)) IN "
+    "('impression', 'click', 'conversion') AND coalesce(cost_micros, 0) >= 0 AND coalesce(revenue_micros, 0) >= 0")
+PAGE_VIEWS_TO_SILVER_SQL = (
+    "SELECT * FROM page_views WHERE coalesce(read_time_seconds, 0) >= 0 AND coalesce(scroll_depth, 0) BETWEEN 0 AND 100")
+
 # Raw tables of the publisher, in profiling order.
 BRONZE_TABLES = ("bronze_users", "bronze_authors", "bronze_articles", "bronze_ads", "article_updates",
                  "ad_events", "page_views")

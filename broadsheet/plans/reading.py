@@ -17,6 +17,7 @@ from broadsheet.operators.dedup import keep_smallest
 from broadsheet.operators.dimensions import DIM_USERS, primary_articles
 from broadsheet.operators.joins import lookup
 from broadsheet.operators.sessions import sessions
+from broadsheet.plans.silver import DIM_USERS_SQL, PRIMARY_ARTICLES_SQL, fold_sql
 from broadsheet.sources.tables import read_source
 
 # Independent DuckDB SQL used to cross-check the Spark plans.
@@ -37,6 +38,42 @@ AD_FILL_RATE_SQL = (
     "count(ad_id) AS ad_views, count(DISTINCT ad_id) AS distinct_ads FROM page_views GROUP BY ALL) "
     f"SELECT article_id, event_date, views, ad_views, {ratio_half_up_sql('ad_views', 'views', 4)} AS fill_rate, "
     "distinct_ads FROM g")
+_DEPTH_SQL = ("count(*) AS views, count(DISTINCT v.user_id) AS readers, "
+              "avg(v.read_time_seconds) FILTER (WHERE v.read_time_seconds >= 0) AS avg_read_time, "
+              "avg(v.scroll_depth) FILTER (WHERE v.scroll_depth BETWEEN 0 AND 100) AS avg_scroll_depth")
+AUTHOR_ENGAGEMENT_SUMMARY_SQL = (
+    f"WITH a1 AS ({PRIMARY_ARTICLES_SQL}) SELECT a1.author_id, count(DISTINCT v.article_id) AS articles_read, "
+    f"{_DEPTH_SQL} FROM page_views v JOIN a1 ON v.article_id = a1.article_id GROUP BY a1.author_id")
+CATEGORY_LOCATION_ENGAGEMENT_SQL = (
+    f"WITH a1 AS ({PRIMARY_ARTICLES_SQL}), u AS ({DIM_USERS_SQL}) "
+    f"SELECT {fold_sql('a1.category')} AS category, {fold_sql('u.location')} AS location, {_DEPTH_SQL} "
+    f"FROM page_views v LEFT JOIN a1 ON v.article_id = a1.article_id LEFT JOIN u ON v.user_id = u.user_id "
+    f"GROUP BY ALL")
+TOP_ARTICLES_PER_CATEGORY_SQL = (
+    f"WITH a1 AS ({PRIMARY_ARTICLES_SQL}), c AS (SELECT article_id, count(*) AS views FROM page_views GROUP BY ALL), "
+    f"r AS (SELECT {fold_sql('a1.category')} AS category, c.article_id, c.views FROM c LEFT JOIN a1 "
+    f"ON c.article_id = a1.article_id) SELECT category, CAST(rank AS INTEGER) AS rank, article_id, views FROM ("
+    f"SELECT *, row_number() OVER (PARTITION BY category ORDER BY views DESC, article_id) AS rank FROM r) "
+    f"WHERE rank <= 10")
+HOURLY_TRAFFIC_BY_LOCATION_SQL = (
+    f"WITH u AS ({DIM_USERS_SQL}) SELECT {fold_sql('u.location')} AS location, "
+    f"date_trunc('hour', timezone('UTC', v.event_ts)) AS hour, count(*) AS views, "
+    f"count(DISTINCT v.user_id) AS readers, count(v.ad_id) AS ad_views "
+    f"FROM page_views v LEFT JOIN u ON v.user_id = u.user_id GROUP BY ALL")
+ARTICLE_FRESHNESS_ENGAGEMENT_SQL = (
+    f"WITH a1 AS ({PRIMARY_ARTICLES_SQL}) SELECT CAST(datediff('day', a1.publish_date, "
+    f"CAST(timezone('UTC', v.event_ts) AS DATE)) AS INTEGER) AS age_days, count(*) AS views, "
+    f"count(DISTINCT v.article_id) AS articles, "
+    f"avg(read_time_seconds) FILTER (WHERE read_time_seconds >= 0) AS avg_read_time "
+    f"FROM page_views v JOIN a1 ON v.article_id = a1.article_id WHERE a1.publish_date IS NOT NULL GROUP BY 1")
+READER_SESSIONS_SQL = (
+    "WITH v AS (SELECT *, lag(event_ts) OVER (PARTITION BY user_id ORDER BY event_ts, view_id) AS p "
+    "FROM page_views WHERE user_id IS NOT NULL), f AS (SELECT *, sum(CASE WHEN p IS NULL OR "
+    "epoch_us(event_ts) - epoch_us(p) > 1800000000 THEN 1 ELSE 0 END) OVER (PARTITION BY user_id "
+    "ORDER BY event_ts, view_id ROWS UNBOUNDED PRECEDING) AS s FROM v) "
+    "SELECT user_id, min(event_ts) AS session_start, max(event_ts) AS session_end, count(*) AS views, "
+    "count(DISTINCT article_id) AS articles, CAST(coalesce(sum(read_time_seconds) FILTER "
+    "(WHERE read_time_seconds >= 0), 0) AS BIGINT) AS total_read_time FROM f GROUP BY user_id, s")
 BOT_READER_DETECTION_SQL = (
     "WITH g AS (SELECT user_id, count(*) AS views, count(*) FILTER (WHERE read_time_seconds >= 0) AS measured_views, "
     "count(*) FILTER (WHERE read_time_seconds BETWEEN 0 AND 2) AS s, count(*) FILTER (WHERE clicked_ad = 1) AS "

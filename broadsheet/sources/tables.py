@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from broadsheet.warehouse import Warehouse
 
@@ -35,3 +36,21 @@ def catalog_table(spark: SparkSession, catalog: str | None, schema: str, table:
     """Read a table by its (optionally three-part) name, quoting each part."""
     parts = [p for p in (catalog, schema, table) if p]
     return spark.table(".".join("`" + p.strip("`").replace("`", "``") + "`" for p in parts))
+
+
+VALUE_SUFFIX = "__value"
+
+
+def keep_partition_values(df: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
+    """Add an exact copy of each partition column to the data files.
+
+    Partition directories cannot tell NULL from '' (both become the default
+    partition), so the exact value is kept in a data column beside it.
+    """
+    return df.withColumns({f"{c}{VALUE_SUFFIX}": F.col(c) for c in partition_by})
+
+
+def exact_partition_values(table: DataFrame, columns: list[str], partition_by: tuple[str, ...]) -> DataFrame:
+    """A table written with :func:`keep_partition_values`, with its exact values in ``columns`` order."""
+    return table.select(*[F.col(f"{c}{VALUE_SUFFIX}").alias(c) if c in partition_by else F.col(c)
+                          for c in columns])

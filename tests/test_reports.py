@@ -6,6 +6,8 @@ from broadsheet.plans import ad_analytics as A
 from broadsheet.plans import changes as C
 from broadsheet.plans import quality as Q
 from broadsheet.plans import reading as R
+from broadsheet.plans import gold as G
+from broadsheet.plans import silver as S
 from conftest import approx_equal_rows, duck, duck_rows, rows_of
 
 CASES = [
@@ -25,16 +27,43 @@ CASES = [
     ("articles_without_author", Q.articles_without_author, Q.ARTICLES_WITHOUT_AUTHOR_SQL),
     ("latest_article_versions", C.latest_article_versions, C.LATEST_ARTICLE_VERSIONS_SQL),
     ("article_page_rpm", A.article_page_rpm, A.ARTICLE_PAGE_RPM_SQL),
+    ("advertiser_daily_kpis", A.advertiser_daily_kpis, A.ADVERTISER_DAILY_KPIS_SQL),
+    ("ad_type_format_kpis", A.ad_type_format_kpis, A.AD_TYPE_FORMAT_KPIS_SQL),
+    ("revenue_by_department", A.revenue_by_department, A.REVENUE_BY_DEPARTMENT_SQL),
+    ("masked_ad_performance_export", A.masked_ad_performance_export, A.MASKED_AD_PERFORMANCE_EXPORT_SQL),
+    ("author_engagement_summary", R.author_engagement_summary, R.AUTHOR_ENGAGEMENT_SUMMARY_SQL),
+    ("category_location_engagement", R.category_location_engagement, R.CATEGORY_LOCATION_ENGAGEMENT_SQL),
+    ("top_articles_per_category", R.top_articles_per_category, R.TOP_ARTICLES_PER_CATEGORY_SQL),
+    ("hourly_traffic_by_location", R.hourly_traffic_by_location, R.HOURLY_TRAFFIC_BY_LOCATION_SQL),
+    ("article_freshness_engagement", R.article_freshness_engagement, R.ARTICLE_FRESHNESS_ENGAGEMENT_SQL),
+    ("reader_sessions", R.reader_sessions, R.READER_SESSIONS_SQL),
+    ("orphan_page_views", Q.orphan_page_views, Q.ORPHAN_PAGE_VIEWS_SQL),
+    ("dim_key_conflicts", Q.dim_key_conflicts, Q.DIM_KEY_CONFLICTS_SQL),
+    ("ad_events_to_silver", Q.ad_events_to_silver, Q.AD_EVENTS_TO_SILVER_SQL),
+    ("page_views_to_silver", Q.page_views_to_silver, Q.PAGE_VIEWS_TO_SILVER_SQL),
+    ("article_engagement_from_views", G.article_engagement_from_views, G.ARTICLE_ENGAGEMENT_FROM_VIEWS_SQL),
+    ("publish_engagement_from_views", G.publish_engagement_from_views, G.ARTICLE_ENGAGEMENT_FROM_VIEWS_SQL),
+    ("upsert_dim_articles", C.upsert_dim_articles, C.UPSERT_DIM_ARTICLES_SQL),
+    ("bronze_to_silver", S.bronze_to_silver, S.BRONZE_TO_SILVER_SQL),
 ]
 
+DUCK_TYPES = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string", "DATE": "date",
+              "TIMESTAMP": "timestamp", "TIMESTAMP WITH TIME ZONE": "timestamp", "BOOLEAN": "boolean"}
+
+
+def duck_types(con, sql):
+    rel = con.sql(sql)
+    return [(c, DUCK_TYPES.get(str(t), str(t))) for c, t in zip(rel.columns, rel.types)]
+
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_report_matches_duckdb_sql(spark, request, name, job, sql, which):
     d = request.getfixturevalue(which)
-    got = rows_of(job(spark, d))
-    want = duck_rows(duck(d), sql)
-    approx_equal_rows(got, want)
+    df = job(spark, d)
+    con = duck(d)
+    assert [(f.name, f.dataType.simpleString()) for f in df.schema.fields] == duck_types(con, sql)
+    approx_equal_rows(rows_of(df), duck_rows(con, sql))
 
 
 def test_late_event_quarantine(spark, odd_dir):
