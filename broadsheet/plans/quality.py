@@ -53,6 +53,30 @@ AD_EVENTS_TO_SILVER_SQL = (
 PAGE_VIEWS_TO_SILVER_SQL = (
     "SELECT * FROM page_views WHERE coalesce(read_time_seconds, 0) >= 0 AND coalesce(scroll_depth, 0) BETWEEN 0 AND 100")
 
+# Columns of the raw tables, for the profile's NULL-cell count in SQL.
+_RAW_COLUMNS = {
+    "bronze_users": "user_id, location",
+    "bronze_authors": "author_id, name, department, language_specialization",
+    "bronze_articles": "article_id, author_id, title, category, publish_date, language",
+    "bronze_ads": "ad_id, ad_type, advertiser, format",
+    "article_updates": "change_id, article_id, author_id, title, category, publish_date, language, updated_at",
+    "ad_events": "event_id, event_ts, ingested_at, event_type, ad_id, article_id, user_id, cost_micros, "
+                 "revenue_micros, click_url",
+    "page_views": "view_id, user_id, article_id, event_ts, ingested_at, device, read_time_seconds, scroll_depth, "
+                  "ad_id, clicked_ad, referrer",
+}
+
+
+def _profile_sql(t: str, cols: str) -> str:
+    names = [c.strip() for c in cols.split(",")]
+    nulls = " + ".join(f"count(*) FILTER (WHERE {c} IS NULL)" for c in names)
+    return (f"SELECT '{t}' AS table_name, count(*) AS row_count, count(*) FILTER (WHERE {names[0]} IS NULL) AS "
+            f"null_keys, count(DISTINCT {names[0]}) AS distinct_keys, count(*) - (SELECT count(*) FROM "
+            f"(SELECT DISTINCT * FROM {t})) AS repeated_rows, CAST({nulls} AS BIGINT) AS null_cells FROM {t}")
+
+
+VALIDATE_BRONZE_SQL = " UNION ALL ".join(_profile_sql(t, c) for t, c in _RAW_COLUMNS.items())
+
 # Raw tables of the publisher, in profiling order.
 BRONZE_TABLES = ("bronze_users", "bronze_authors", "bronze_articles", "bronze_ads", "article_updates",
                  "ad_events", "page_views")

@@ -38,9 +38,14 @@ AD_FILL_RATE_SQL = (
     "count(ad_id) AS ad_views, count(DISTINCT ad_id) AS distinct_ads FROM page_views GROUP BY ALL) "
     f"SELECT article_id, event_date, views, ad_views, {ratio_half_up_sql('ad_views', 'views', 4)} AS fill_rate, "
     "distinct_ads FROM g")
+# Means as exact integer sums divided once (scroll depth in hundredths), as the Spark plans do.
+_RT_MEAN_SQL = ("CAST(sum(v.read_time_seconds) FILTER (WHERE v.read_time_seconds >= 0) AS DOUBLE) / "
+                "nullif(count(v.read_time_seconds) FILTER (WHERE v.read_time_seconds >= 0), 0)")
 _DEPTH_SQL = ("count(*) AS views, count(DISTINCT v.user_id) AS readers, "
-              "avg(v.read_time_seconds) FILTER (WHERE v.read_time_seconds >= 0) AS avg_read_time, "
-              "avg(v.scroll_depth) FILTER (WHERE v.scroll_depth BETWEEN 0 AND 100) AS avg_scroll_depth")
+              f"{_RT_MEAN_SQL} AS avg_read_time, "
+              "CAST(sum(CAST(round(CAST(v.scroll_depth AS DECIMAL(12, 2)) * 100) AS BIGINT)) FILTER (WHERE "
+              "v.scroll_depth BETWEEN 0 AND 100) AS DOUBLE) / nullif(count(v.scroll_depth) FILTER (WHERE "
+              "v.scroll_depth BETWEEN 0 AND 100), 0) / 100.0 AS avg_scroll_depth")
 AUTHOR_ENGAGEMENT_SUMMARY_SQL = (
     f"WITH a1 AS ({PRIMARY_ARTICLES_SQL}) SELECT a1.author_id, count(DISTINCT v.article_id) AS articles_read, "
     f"{_DEPTH_SQL} FROM page_views v JOIN a1 ON v.article_id = a1.article_id GROUP BY a1.author_id")
@@ -63,8 +68,7 @@ HOURLY_TRAFFIC_BY_LOCATION_SQL = (
 ARTICLE_FRESHNESS_ENGAGEMENT_SQL = (
     f"WITH a1 AS ({PRIMARY_ARTICLES_SQL}) SELECT CAST(datediff('day', a1.publish_date, "
     f"CAST(timezone('UTC', v.event_ts) AS DATE)) AS INTEGER) AS age_days, count(*) AS views, "
-    f"count(DISTINCT v.article_id) AS articles, "
-    f"avg(read_time_seconds) FILTER (WHERE read_time_seconds >= 0) AS avg_read_time "
+    f"count(DISTINCT v.article_id) AS articles, {_RT_MEAN_SQL} AS avg_read_time "
     f"FROM page_views v JOIN a1 ON v.article_id = a1.article_id WHERE a1.publish_date IS NOT NULL GROUP BY 1")
 READER_SESSIONS_SQL = (
     "WITH v AS (SELECT *, lag(event_ts) OVER (PARTITION BY user_id ORDER BY event_ts, view_id) AS p "

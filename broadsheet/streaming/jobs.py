@@ -84,6 +84,15 @@ def stream_ad_events_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 HOURLY_KEYS = ("ad_id", "window_start")
+# Independent DuckDB SQL of the hourly table's final state (the same aggregation done once).
+AD_HOURLY_KPIS_SQL = (
+    "WITH ev AS (SELECT DISTINCT ON (event_id) *, lower(trim(event_type)) AS type FROM ad_events "
+    "WHERE lower(trim(event_type)) IN ('impression', 'click', 'conversion')) "
+    "SELECT ad_id, time_bucket(INTERVAL 1 HOUR, event_ts) AS window_start, "
+    "count(*) FILTER (WHERE type = 'impression') AS impressions, count(*) FILTER (WHERE type = 'click') AS clicks, "
+    "count(*) FILTER (WHERE type = 'conversion') AS conversions, "
+    "CAST(coalesce(sum(cost_micros), 0) AS DOUBLE) / 1e6 AS cost, "
+    "CAST(coalesce(sum(revenue_micros), 0) AS DOUBLE) / 1e6 AS revenue FROM ev GROUP BY ALL")
 
 
 def add_hourly_batch(batch: DataFrame, batch_id: int, wh: Warehouse, table: str = "ad_hourly_kpis") -> None:
