@@ -18,9 +18,9 @@ from broadsheet.functions.keys import hash_key
 from broadsheet.functions.text import EVENT_TYPES, event_type
 from broadsheet.functions.timecols import utc_date
 from broadsheet.operators.dimensions import DIM_ARTICLES, DIMENSIONS, build_dimension
-from broadsheet.operators.sessions import sessions
+from broadsheet.operators.sessions import GAP_SECONDS, sessions
 from broadsheet.operators.surrogate import assign_surrogate_keys
-from broadsheet.operators.upsert import upsert_table
+from broadsheet.operators.upsert import replace_rows, upsert_table
 from broadsheet.plans.changes import CHANGE_ORDER
 from broadsheet.plans.gold import VIEW_ENGAGEMENT_COLUMNS, engagement_from_views_df
 from broadsheet.plans.silver import bronze_name
@@ -213,28 +213,47 @@ def stream_engagement_enrichment(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 SESSION_VIEWS = "reader_views"
+SESSION_COLUMNS = ("user_id", "session_start", "session_end", "views", "articles", "total_read_time")
 SESSION_TABLE = "reader_sessions"
 
 
-def sessionise_batch(batch: DataFrame, wh: Warehouse) -> None:
-    """Add a micro-batch of views and rebuild the sessions of the readers it touches.
+def sessionise_batch(batch: DataFrame, wh: Warehouse, gap_seconds: int = GAP_SECONDS) -> None:
+    """Add a micro-batch of views and rebuild only the sessions it can change.
 
     Views are kept in a silver table partitioned by UTC day (upserted on view_id, so a
-    replayed batch changes nothing). A late view can join or bridge sessions, so the
-    touched readers' sessions are recomputed from their views and replace their old rows.
+    replayed batch changes nothing). Only sessions within ``gap_seconds`` of a new view can
+    join, grow or bridge, so per reader the rebuilt span runs from the earliest such
+    session (or new view) to the latest. Sessions outside it are more than the gap away
+    and stay as they are; the sessions table, partitioned by start day, is rewritten only
+    in the days the span touches.
     """
     spark = batch.sparkSession
+    gap = F.lit(gap_seconds * 1_000_000)
     views = batch.filter(F.col("user_id").isNotNull()).withColumn("view_date", utc_date("event_ts"))
     stored = upsert_table(views, wh, "silver", SESSION_VIEWS, ["view_id"], ("view_date",))
-    touched = views.select("user_id").distinct()
-    rebuilt = sessions(stored.join(touched, "user_id", "left_semi"))
-    if wh.exists(spark, "gold", SESSION_TABLE):
-        kept = wh.table(spark, "gold", SESSION_TABLE).join(touched, "user_id", "left_anti")
-        stage = wh.scratch("sessions")
-        kept.unionByName(rebuilt).write.mode("overwrite").parquet(stage)
-        overwrite_table(spark.read.parquet(stage), wh, "gold", SESSION_TABLE)
+    bounds = views.groupBy("user_id").agg(F.min(F.unix_micros("event_ts")).alias("__lo"),
+                                          F.max(F.unix_micros("event_ts")).alias("__hi"))
+    exists = wh.exists(spark, "gold", SESSION_TABLE)
+    if exists:
+        old = wh.table(spark, "gold", SESSION_TABLE)
+        near = (old.join(bounds, "user_id")
+                .filter((F.unix_micros("session_start") - gap <= F.col("__hi"))
+                        & (F.unix_micros("session_end") + gap >= F.col("__lo"))))
+        reach = near.groupBy("user_id").agg(F.min(F.unix_micros("session_start")).alias("__s0"),
+                                             F.max(F.unix_micros("session_end")).alias("__s1"))
+        span = bounds.join(reach, "user_id", "left").select(
+            "user_id", F.least("__lo", F.coalesce("__s0", "__lo")).alias("__lo"),
+            F.greatest("__hi", F.coalesce("__s1", "__hi")).alias("__hi"))
     else:
-        overwrite_table(rebuilt, wh, "gold", SESSION_TABLE)
+        span = bounds
+    us = F.unix_micros("event_ts")
+    in_span = stored.join(span, "user_id").filter((us >= F.col("__lo")) & (us <= F.col("__hi")))
+    rebuilt = sessions(in_span.drop("__lo", "__hi"), gap_seconds).withColumn("start_date", utc_date("session_start"))
+    if not exists:
+        overwrite_table(rebuilt, wh, "gold", SESSION_TABLE, ("start_date",))
+        return
+    dropped = near.select("user_id", "session_start")
+    replace_rows(rebuilt, dropped, wh, "gold", SESSION_TABLE, ["user_id", "session_start"], ("start_date",))
 
 
 def reader_sessions_job(spark: SparkSession, source: str, schema, wh: Warehouse,
@@ -242,7 +261,7 @@ def reader_sessions_job(spark: SparkSession, source: str, schema, wh: Warehouse,
     q = _start(read_stream(spark, source, schema, max_files).writeStream.foreachBatch(
         lambda df, bid: sessionise_batch(df, wh)), wh, "reader_sessions").start()
     run_to_end(q)
-    return wh.table(spark, "gold", SESSION_TABLE)
+    return wh.table(spark, "gold", SESSION_TABLE).select(*SESSION_COLUMNS)
 
 
 def stream_reader_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
