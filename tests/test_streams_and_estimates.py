@@ -126,3 +126,27 @@ def test_propensity_model_quality(spark, mid_dir):
     assert wins / (len(pos) * len(neg)) >= 0.60
     rate = len(pos) / len(rows)
     assert abs(sum(r.click_probability for r in rows) / len(rows) - rate) <= 0.02
+
+
+def test_late_view_bridges_sessions_across_batches(spark):
+    import datetime as dt
+    wh = Warehouse.fresh(spark, "test")
+    t0 = dt.datetime(2026, 1, 1, 23, 50, tzinfo=dt.timezone.utc)
+    schema = ("view_id long, user_id string, article_id string, event_ts timestamp, read_time_seconds long")
+
+    def batch(rows):
+        return spark.createDataFrame(rows, schema)
+
+    m = dt.timedelta(minutes=1)
+    # Made-up views: two sessions 50 minutes apart (across midnight), and another reader far away.
+    S.sessionise_batch(batch([(1, "r", "a", t0, 10), (2, "r", "b", t0 + 50 * m, 20),
+                              (3, "q", "a", t0 + 600 * m, None)]), wh)
+    first = wh.table(spark, "gold", S.SESSION_TABLE)
+    assert first.filter("user_id = 'r'").count() == 2
+    # A late view 25 minutes in joins both; a replayed batch changes nothing.
+    for _ in range(2):
+        S.sessionise_batch(batch([(4, "r", "a", t0 + 25 * m, -1)]), wh)
+    got = sorted(tuple(r) for r in wh.table(spark, "gold", S.SESSION_TABLE).select(*S.SESSION_COLUMNS).collect())
+    assert [(u, v, a, t) for u, _, _, v, a, t in got] == [("q", 1, 1, 0), ("r", 3, 2, 30)]
+    r = [g for g in got if g[0] == "r"][0]
+    assert (r[2] - r[1]) == 50 * m
