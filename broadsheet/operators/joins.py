@@ -10,15 +10,21 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 1_000_000
 
 
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(dim)`` if it has at most ``max_rows`` rows, else ``dim`` unchanged.
+def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, int | None]:
+    """(``broadcast(dim)``, its row count) if it has at most ``max_rows`` rows, else (``dim``, None).
 
     The check counts at most ``max_rows + 1`` rows, so a large side costs no more than
     the bound to reject.
     """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
+    n = dim.limit(max_rows + 1).count()
+    if n <= max_rows:
+        return F.broadcast(dim), n
+    return dim, None
+
+
+def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``broadcast(dim)`` if it has at most ``max_rows`` rows, else ``dim`` unchanged."""
+    return sized_broadcast(dim, max_rows)[0]
 
 
 def lookup(fact: DataFrame, dim: DataFrame, on: str | list[str], how: str = "left",
