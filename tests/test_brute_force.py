@@ -80,3 +80,32 @@ def test_click_attribution_matches_brute_force(spark):
                         best = (e2, t2)
         want[eid] = (best[0], int((ts - best[1]).total_seconds())) if best else (None, None)
     assert got == want
+
+
+def test_multi_touch_attribution_matches_brute_force(spark):
+    from broadsheet.plans.ad_analytics import attribution_revenue_by_article_df
+    rnd = random.Random(11)
+    rows = []
+    for i in range(800):
+        kind = rnd.choice(["impression", "impression", "click", "conversion"])
+        rows.append((i, T0 + dt.timedelta(seconds=rnd.randint(0, 4 * 86400)), rnd.choice(["u1", "u2", None]),
+                     rnd.choice(["a1", "a2"]), kind, f"art{rnd.randint(1, 6)}", rnd.randint(0, 5000)))
+    df = spark.createDataFrame(rows, "event_id long, event_ts timestamp, user_id string, ad_id string, "
+                                     "event_type string, article_id string, revenue_micros long").withColumns(
+        {"ingested_at": F.col("event_ts"), "cost_micros": F.lit(0)})
+    got = {r.article_id: (r.touches, r.conversions, round(r.attributed_revenue, 9))
+           for r in attribution_revenue_by_article_df(counted_events(df)).collect()}
+    credit, touches, convs = {}, {}, {}
+    for eid, ts, user, ad, kind, art, rev in rows:
+        if kind != "conversion":
+            continue
+        path = [(t2, a2) for e2, t2, u2, d2, k2, a2, _ in rows
+                if k2 in ("impression", "click") and user is not None and u2 == user and d2 == ad
+                and t2 <= ts and (ts - t2).total_seconds() <= 86400]
+        shares = [(a2, rev / len(path) / 1e6) for _, a2 in path] or [(art, rev / 1e6)]
+        for a2, c in shares:
+            credit[a2] = credit.get(a2, 0.0) + c
+            touches[a2] = touches.get(a2, 0) + 1
+            convs.setdefault(a2, set()).add(eid)
+    want = {a: (touches[a], len(convs[a]), round(credit[a], 9)) for a in credit}
+    assert got == want
