@@ -63,7 +63,7 @@ class Warehouse:
                       f"LOCATION '{self.path(layer)}'")
 
     def exists(self, spark: SparkSession, layer: str, table: str) -> bool:
-        return spark.catalog.tableExists(table, self.database(layer))
+        return spark.catalog.tableExists(self.name(layer, table))
 
     def table(self, spark: SparkSession, layer: str, table: str) -> DataFrame:
         """Read a registered table, re-listing its files (another session may have rewritten it)."""
