@@ -83,12 +83,14 @@ def _unpack(data: bytes) -> np.ndarray:
     return out.view("<u8").ravel()
 
 
-def shared_tokens(docs: DataFrame, key: str, text: str, similar: int) -> DataFrame:
-    """Documents with enough tokens that others hold too: (id, size, parts), parts of tokens with their frequencies.
+def indexed_sets(docs: DataFrame, key: str, text: str, similar: int, frequent: int) -> DataFrame:
+    """Documents with enough tokens that others hold too, and the keys under which they are indexed.
 
     All tokens are counted where the highest bits of their hash send them, packed in six
     bytes each. A document's set is told from another's only by tokens that both hold, so
-    what comes back are these tokens, and only for documents that could have a link.
+    what comes back are these tokens, and only documents that could have a link stay: (id,
+    size, shared, digest, tokens, keys, left). Equal sets have equal digests; a set with tokens of
+    its own has none.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bits = max(4, parts - 1).bit_length()
@@ -133,27 +135,54 @@ def shared_tokens(docs: DataFrame, key: str, text: str, similar: int) -> DataFra
         holder, token, held = holder[order], token[order], held[order].astype("<u4")
         cuts = _cuts(holder)
         own = holder[cuts[:-1]]
-        return pd.DataFrame({"id": ids[own], "size": size[own], "n": np.diff(cuts), "share": np.int32(group["share"].iloc[0]),
-                             "tokens": [_pack(token[a:b]) for a, b in zip(cuts, cuts[1:])],
-                             "held": [held[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]})
+        to = words.mix(ids[own].view(np.uint64)) >> np.uint64(64 - bits)
+        out = []
+        for k in np.unique(to):
+            at = np.flatnonzero(to == k)
+            mine = np.isin(holder, own[at])
+            out.append((int(k), ids[own[at]].astype("<i8").tobytes(), size[own[at]].astype("<u4").tobytes(),
+                        np.diff(cuts)[at].astype("<u4").tobytes(), _pack(token[mine]), held[mine].tobytes()))
+        return pd.DataFrame(out, columns=["share", "ids", "sizes", "runs", "tokens", "held"])
+
+    def index(group: pd.DataFrame) -> pd.DataFrame:
+        ids, size, runs, held = (np.concatenate([np.frombuffer(x, kind) for x in group[c]])
+                                 for c, kind in (("ids", "<i8"), ("sizes", "<u4"), ("runs", "<u4"), ("held", "<u4")))
+        token, holder = np.concatenate([_unpack(x) for x in group["tokens"]]), np.repeat(ids, runs)
+        order = np.lexsort((token, holder))
+        token, held, holder = token[order], held[order], holder[order]
+        sizes = pd.Series(size.astype(np.int64)).groupby(ids).max()
+        cuts, out = _cuts(holder), []
+        for a, b in zip(cuts, cuts[1:]):
+            n = int(sizes[holder[a]])
+            if 100 * (b - a) >= similar * n:
+                packed = _pack(token[a:b])
+                out.append((int(holder[a]), n, int(b - a), hashlib.md5(packed).digest() if b - a == n else None, packed,
+                            *index_keys(n, token[a:b], held[a:b], similar, frequent)))
+        return pd.DataFrame(out, columns=["id", "size", "shared", "digest", "tokens", "keys", "left"])
 
     dealt = docs.filter(F.col(key).isNotNull()).select(F.col(key).cast("long"), F.col(text).cast("string")).mapInArrow(
         deal, "share int, ids binary, sizes binary, runs binary, tokens binary")
-    counted = dealt.groupBy("share").applyInPandas(count, "id long, size long, n long, share int, tokens binary, held binary")
-    return (counted.groupBy("id").agg(F.max("size").alias("size"), F.sum("n").alias("n"), F.array_sort(
-        F.collect_list(F.struct("share", "tokens", "held"))).alias("parts")).filter(F.col("n") * 100 >= F.col("size") * similar))
+    counted = dealt.groupBy("share").applyInPandas(
+        count, "share int, ids binary, sizes binary, runs binary, tokens binary, held binary")
+    return counted.groupBy("share").applyInPandas(
+        index, "id long, size long, shared long, digest binary, tokens binary, keys array<long>, left array<long>")
+
 
+def index_keys(size: int, token: np.ndarray, held: np.ndarray, similar: int = SIMILAR, frequent: int = FREQUENT) -> tuple[np.ndarray, np.ndarray]:
+    """The keys under which a set is indexed; ``token`` are those that others hold too, with their frequencies.
 
-def index_keys(size: int, token: np.ndarray, held: np.ndarray, similar: int = SIMILAR, frequent: int = FREQUENT) -> np.ndarray:
-    """The keys under which a set is indexed; ``token`` are those that others hold too, with their frequencies."""
+    With each key comes the most that the set can share with another that it meets there
+    first: the tokens from the key's place in the order on, as all before it differ.
+    """
     least = -(-similar * size // 100)  # tokens that any similar set shares
     alone = size - len(token)  # these come first in the order
     order = np.lexsort((token, held))
     token, rare = token[order], held[order] <= frequent
     prefix = size - least + 1 - alone
     if prefix <= 0:
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
     keys = [words.mix(token[:prefix][rare[:prefix]])]
+    left = [len(token) - np.flatnonzero(rare[:prefix])]
     if not rare[:prefix].all() and size > 1:
         # Sets that can be similar lie in one band of sizes or in neighbouring ones.
         ratio = 100 / similar * 1.005
@@ -170,21 +199,19 @@ def index_keys(size: int, token: np.ndarray, held: np.ndarray, similar: int = SI
                     break
                 low, high = np.minimum(most[same], most[same + gap]), np.maximum(most[same], most[same + gap])
                 keys.append(words.mix(low * _BASE + high + np.uint64(b + 1000)))
-    return np.unique(np.concatenate(keys)).view(np.int64)
+                left.append(np.full(len(same), np.count_nonzero(~rare)))
+    return np.concatenate(keys).view(np.int64), np.concatenate(left)
 
 
-def _indexed(shared: DataFrame, similar: int, frequent: int) -> DataFrame:
-    """Each set's tokens in one value, a digest of it if it might have equals, and its index keys."""
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for f in frames:
-            out = []
-            for r in f.itertuples():
-                tokens = b"".join(p["tokens"] for p in r.parts)
-                held = np.frombuffer(b"".join(p["held"] for p in r.parts), "<u4")
-                digest = hashlib.md5(tokens).digest() if r.n == r.size else None
-                out.append((r.id, r.size, digest, tokens, index_keys(r.size, _unpack(tokens), held, similar, frequent)))
-            yield pd.DataFrame(out, columns=["id", "size", "digest", "tokens", "keys"])
-    return shared.mapInPandas(run, "id long, size long, digest binary, tokens binary, keys array<long>")
+def _could_link(entries: DataFrame, similar: int) -> DataFrame:
+    """``entries`` of the index without documents that can't be similar to any other under their key.
+
+    The fewer tokens a document has left to share from the key on, the smaller its partner
+    must be.
+    """
+    least = entries.groupBy("key").agg(F.min("size").alias("least"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    return entries.join(least, "key").filter((F.col("left") * 100 >= F.col("size") * similar) & ((F.col("least") <= F.col("left")) | (
+        F.col("left") * 100 >= (F.col("size") + F.col("least") - F.col("left")) * similar))).drop("least")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
@@ -211,26 +238,27 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", sim
     ``component`` is the group's smallest id. Documents without a link, without words or
     with a null key are left out. Rows of one key are one document.
     """
-    found = stored(_indexed(shared_tokens(docs, key, text, similar), similar, frequent), "shared-tokens")
+    found = stored(indexed_sets(docs, key, text, similar, frequent), "shared-tokens")
     equal = found.filter("digest is not null").groupBy("digest", "size").agg(F.min("id").alias("one"), F.count("*").alias("n"))
     equal = stored(found.filter("digest is not null").join(equal.filter("n > 1"), ["digest", "size"]).select("id", "one"), "equal-sets")
     sets = found.join(equal.filter("id <> one").select("id"), "id", "left_anti")
 
-    entries = sets.select("id", F.explode("keys").alias("key"))
-    several = entries.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
-    entries = stored(entries.join(several, "key"), "index")
+    entries = sets.select("id", "size", "shared", F.explode(F.arrays_zip("keys", "left")).alias("k"))
+    entries = entries.select("id", "size", "shared", F.col("k.keys").alias("key"), F.col("k.left").alias("left"))
+    entries = stored(_could_link(entries, similar), "index")
     links = None
     for step in range(3):
         if links is None:
             now = entries.withColumn("group", F.col("id"))
         else:
             groups = connected_components(links)
-            now = (entries.join(groups, "id", "left").select("id", "key", F.coalesce("component", "id").alias("group")))
+            now = entries.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component")
             open_ = now.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
-            now = stored(now.join(open_.select("key"), "key"), "open-index")
+            now = stored(_could_link(now.join(open_.select("key"), "key"), similar), "open-index")
         if step < 2:
-            # Every document under a key against one of them; the second time against another.
-            rank = F.col("id") if step == 0 else F.xxhash64("id")
+            # Every document under a key against one: first the one with the fewest tokens of its
+            # own, which is nearest to what the others have in common, then random ones.
+            rank = F.col("size") - F.col("shared") if step == 0 else F.xxhash64("id", F.col("key") % 16)
             lead = now.groupBy("key").agg(F.min(F.struct(rank.alias("r"), "id", "group")).alias("lead"))
             pairs = now.join(lead, "key").filter(F.col("group") != F.col("lead.group")).select(
                 F.least("id", "lead.id").alias("a"), F.greatest("id", "lead.id").alias("b")).distinct()
@@ -238,8 +266,11 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", sim
             # What is left: documents outside the largest group under a key against all of other groups.
             sizes = now.groupBy("key", "group").agg(F.count("*").alias("n"))
             most = sizes.groupBy("key").agg(F.max(F.struct("n", "group")).alias("most")).select("key", F.col("most.group").alias("most"))
-            rest = now.join(most, "key").filter("group <> most").select("key", F.col("id").alias("other"), F.col("group").alias("apart"))
-            pairs = now.join(rest, "key").filter("group <> apart").select(
+            rest = now.join(most, "key").filter("group <> most").select(
+                "key", F.col("id").alias("other"), F.col("group").alias("apart"), F.col("size").alias("n"), F.col("left").alias("s"))
+            both = F.least("left", "s", "size", "n")
+            possible = both * 100 >= (F.col("size") + F.col("n") - both) * similar
+            pairs = now.join(rest, (now["key"] == rest["key"]) & (now["group"] != rest["apart"]) & possible).select(
                 F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
         new = stored(_linked(pairs, sets, similar), "links")
         links = new if links is None else links.unionByName(new)
