@@ -11,6 +11,8 @@ positive denominator gives NULL.
 
 from __future__ import annotations
 
+from math import gcd
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,12 +21,6 @@ def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def int_div(a: Column, b: Column) -> Column:
-    """Exact ``a div b`` for ``a >= 0`` and ``b > 0`` on 64-bit integers."""
-    exact = (a - F.pmod(a, b)).cast("decimal(38,0)") / b.cast("decimal(38,0)")
-    return exact.cast("bigint")
-
-
 def ratio_half_up(num: Column | str, den: Column | str, decimals: int, num_scale: int = 1,
                   den_scale: int = 1) -> Column:
     """``round((num * num_scale) / (den * den_scale), decimals)`` half up, from integer inputs.
@@ -34,8 +30,13 @@ def ratio_half_up(num: Column | str, den: Column | str, decimals: int, num_scale
     n = _c(num).cast("bigint")
     d = _c(den).cast("bigint")
     p = 10 ** decimals
-    mag = int_div(F.abs(n) * F.lit(2 * p * num_scale) + d * F.lit(den_scale),
-                  d * F.lit(2 * den_scale))
+    # Without common factors the products stay within 64 bits for any sum that is.
+    common = gcd(p * num_scale, den_scale)
+    up, down = p * num_scale // common, den_scale // common
+    whole = F.when(d > 0, d) * F.lit(down)
+    # Of the numerator, whole multiples are set apart, so that only a remainder is scaled.
+    mag = (F.call_function("div", F.abs(n), whole) * F.lit(up)
+           + F.call_function("div", F.pmod(F.abs(n), whole) * F.lit(2 * up) + whole, whole * 2))
     signed = F.when(n < 0, -mag).otherwise(mag)
     value = signed.cast("double") / F.lit(float(p))
     return F.when(d.isNull() | (d <= 0), F.lit(0.0)).when(n.isNull(), F.lit(None).cast("double")).otherwise(value)

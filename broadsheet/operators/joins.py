@@ -1,36 +1,17 @@
-"""Joins against dimensions whose size is checked before they are broadcast."""
+"""Joins against keyed dimensions, and products spread over tasks."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that is shipped whole to every task. Above it the join
-# stays a shuffle join, where adaptive execution splits skewed keys.
-BROADCAST_MAX_ROWS = 1_000_000
 
+def lookup(fact: DataFrame, dim: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
+    """Join ``fact`` to a keyed ``dim``.
 
-def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, int | None]:
-    """(``broadcast(dim)``, its row count) if it has at most ``max_rows`` rows, else (``dim``, None).
-
-    The check counts at most ``max_rows + 1`` rows, so a large side costs no more than
-    the bound to reject.
+    Spark broadcasts the dimension where its size in bytes allows, also once the join is
+    under way and the size is known; otherwise adaptive execution splits skewed keys.
     """
-    n = dim.limit(max_rows + 1).count()
-    if n <= max_rows:
-        return F.broadcast(dim), n
-    return dim, None
-
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(dim)`` if it has at most ``max_rows`` rows, else ``dim`` unchanged."""
-    return sized_broadcast(dim, max_rows)[0]
-
-
-def lookup(fact: DataFrame, dim: DataFrame, on: str | list[str], how: str = "left",
-           max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join ``fact`` to a keyed ``dim``, broadcasting the dimension when it is small enough."""
-    return fact.join(bounded_broadcast(dim, max_rows), on, how)
+    return fact.join(dim, on, how)
 
 
 # Output rows one task of a product or fan-out join should produce.

@@ -15,10 +15,11 @@ from broadsheet.functions.timecols import utc_date
 from broadsheet.operators.events import EVENT_COLUMNS, counted_events
 from broadsheet.operators.upsert import upsert_table
 from broadsheet.plans.ad_analytics import ad_daily_kpis_df
-from broadsheet.sources.tables import read_source
+from broadsheet.sources.tables import append_rows, read_source
 from broadsheet.warehouse import Warehouse
 
 KPI_KEYS = ("ad_id", "event_date")
+KPI_COLUMNS = (*KPI_KEYS, "impression", "clicks", "conversions", "cost", "revenue", "calc_ctr", "calc_cpc", "calc_rpm")
 APPLIED = "applied_loads"
 
 
@@ -36,38 +37,40 @@ def applied_loads(spark: SparkSession, wh: Warehouse) -> set:
 
 def record_load(spark: SparkSession, wh: Warehouse, load) -> None:
     row = spark.createDataFrame([(load,)], "load_start date")
-    row.write.mode("append").format("parquet").option("path", wh.path("state", APPLIED)).saveAsTable(
-        wh.name("state", APPLIED))
+    append_rows(row, wh, "state", APPLIED)
 
 
-def apply_load(events: DataFrame, load, wh: Warehouse, table: str = "ad_daily_kpis") -> DataFrame:
-    """Recompute the (ad_id, event_date) rows touched by one load and upsert them."""
-    arrived = events.filter(F.col("__load") <= F.lit(load))
-    touched = (events.filter(F.col("__load") == F.lit(load))
-               .select("ad_id", utc_date("event_ts").alias("event_date")).distinct())
-    recomputed = ad_daily_kpis_df(arrived.drop("__load")).join(touched, list(KPI_KEYS), "left_semi")
-    return upsert_table(recomputed, wh, "gold", table, list(KPI_KEYS))
+def apply_load(ad_events: DataFrame, load, unit: str, wh: Warehouse, table: str = "ad_daily_kpis") -> DataFrame:
+    """Recompute the (ad_id, event_date) rows touched by one load and upsert them.
+
+    Only events of the days that the load touches are read, and only these days' partitions
+    of the KPI table are rewritten.
+    """
+    day = utc_date("event_ts")
+    arrived = ad_events.filter(load_start("ingested_at", unit) <= F.lit(load))
+    days = [r[0] for r in arrived.filter(load_start("ingested_at", unit) == F.lit(load)).select(day).distinct().collect()]
+    events = counted_events(arrived.filter(day.isin(days)), (*EVENT_COLUMNS, "ingested_at"))
+    touched = (events.filter(load_start("ingested_at", unit) == F.lit(load))
+               .select("ad_id", day.alias("event_date")).distinct())
+    recomputed = ad_daily_kpis_df(events).join(touched, list(KPI_KEYS), "left_semi")
+    return upsert_table(recomputed, wh, "gold", table, list(KPI_KEYS), ("event_date",))
 
 
 def run_incremental(spark: SparkSession, ad_events: DataFrame, wh: Warehouse, unit: str = "day",
                     table: str = "ad_daily_kpis") -> DataFrame:
     """Apply every load not yet recorded, in arrival order; return the KPI table."""
-    events = counted_events(ad_events, (*EVENT_COLUMNS, "ingested_at"))
-    events = events.withColumn("__load", load_start("ingested_at", unit))
     done = applied_loads(spark, wh)
     # One row per load period, in order.
-    loads = [r[0] for r in events.select("__load").distinct().orderBy("__load").collect()]
+    loads = [r[0] for r in ad_events.select(load_start("ingested_at", unit).alias("load")).distinct().orderBy("load").collect()]
     for load in loads:
         if load in done:
             continue
-        apply_load(events, load, wh, table)
+        apply_load(ad_events, load, unit, wh, table)
         record_load(spark, wh, load)
-    return wh.table(spark, "gold", table)
+    return wh.table(spark, "gold", table).select(*KPI_COLUMNS)
 
 
 def incremental_ad_kpis_upsert(spark: SparkSession, tables_dir: str, unit: str = "week") -> DataFrame:
     """Build the daily per-ad KPI table load by load (weekly arrival loads by default)."""
     wh = Warehouse.fresh(spark)
-    out = run_incremental(spark, read_source(spark, tables_dir, "ad_events"), wh, unit)
-    return out.select("ad_id", "event_date", "impression", "clicks", "conversions", "cost", "revenue",
-                      "calc_ctr", "calc_cpc", "calc_rpm")
+    return run_incremental(spark, read_source(spark, tables_dir, "ad_events"), wh, unit)

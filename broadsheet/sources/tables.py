@@ -15,23 +15,33 @@ def read_source(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def overwrite_table(df: DataFrame, wh: Warehouse, layer: str, table: str,
                     partition_by: tuple[str, ...] = (), rebalance: bool = True) -> DataFrame:
-    """Create or replace a Parquet table at its warehouse location and return it read back.
+    """Create or replace a Parquet table and return it read back.
 
-    The explicit path makes a rerun after an interrupted write replace any files the
-    earlier attempt left behind, instead of failing on a non-empty location.
+    The data goes to a new folder, which becomes the table once it is complete; a write that
+    stops leaves the earlier table as it was.
     """
     spark = df.sparkSession
     if partition_by and rebalance:
         # Group rows by partition value before writing so each partition gets few files;
         # adaptive execution splits a partition value that holds too many rows.
         df = df.hint("rebalance", *partition_by)
-    writer = df.write.mode("overwrite").format("parquet").option("path", wh.path(layer, table))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(wh.name(layer, table))
+    old, location = wh.record(spark, layer, table), wh.new_version(layer, table)
+    df.write.partitionBy(*partition_by).parquet(location)
+    wh.commit(spark, layer, table, location, df.schema, tuple(partition_by))
+    if old:
+        wh.discard(spark, old["location"])
     return wh.table(spark, layer, table)
 
 
+def append_rows(df: DataFrame, wh: Warehouse, layer: str, table: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Add rows to a table, which is created when missing."""
+    if not wh.exists(df.sparkSession, layer, table):
+        return overwrite_table(df, wh, layer, table, partition_by)
+    target = wh.table(df.sparkSession, layer, table)
+    df.select(*target.columns).write.insertInto(wh.name(layer, table))
+    return wh.table(df.sparkSession, layer, table)
+
+
 def catalog_table(spark: SparkSession, catalog: str | None, schema: str, table: str) -> DataFrame:
     """Read a table by its (optionally three-part) name, quoting each part."""
     parts = [p for p in (catalog, schema, table) if p]

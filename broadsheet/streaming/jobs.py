@@ -24,13 +24,10 @@ from broadsheet.operators.upsert import replace_rows, upsert_table
 from broadsheet.plans.changes import CHANGE_ORDER
 from broadsheet.plans.gold import VIEW_ENGAGEMENT_COLUMNS, engagement_from_views_df
 from broadsheet.plans.silver import bronze_name
-from broadsheet.sources.tables import overwrite_table, read_source
-from broadsheet.warehouse import Warehouse
+from broadsheet.sources.tables import append_rows, overwrite_table, read_source
+from broadsheet.warehouse import Warehouse, overwrite_partitions
 
-# Copies of an event are identical, arrival time included, and the log streams in
-# arrival order, so state for an event id can be dropped once arrivals have moved on.
-# The delay tolerates landing files that are picked up out of order by up to two days.
-DEDUP_DELAY = "2 days"
+EVENTS_TABLE = "ad_events_stream"
 
 
 def table_source(tables_dir: str, name: str) -> str:
@@ -63,18 +60,27 @@ def _start(writer, wh: Warehouse, name: str, available_now: bool = True):
     return writer
 
 
-def dedup_stream(events: DataFrame) -> DataFrame:
-    """Streaming dedup of redelivered events with bounded state."""
-    return events.withWatermark("ingested_at", DEDUP_DELAY).dropDuplicates(["event_id", "ingested_at"])
+def store_new_events(batch: DataFrame, wh: Warehouse, table: str = EVENTS_TABLE) -> DataFrame:
+    """Add the events of a micro-batch that the silver table doesn't hold yet; return the table.
+
+    However late a copy arrives, its event is found: copies share their day, so only the
+    days that the batch touches are looked up. A replayed batch adds nothing.
+    """
+    spark = batch.sparkSession
+    batch = batch.withColumn("event_date", utc_date("event_ts")).dropDuplicates(["event_id"])
+    if wh.exists(spark, "silver", table):
+        days = [r[0] for r in batch.select("event_date").distinct().collect()]
+        held = wh.table(spark, "silver", table).filter(F.col("event_date").isin(days)).select("event_id")
+        batch = batch.join(held, "event_id", "left_anti")
+    return append_rows(batch, wh, "silver", table, ("event_date",))
 
 
 def ad_events_dedup_job(spark: SparkSession, source: str, schema, wh: Warehouse,
                         max_files: int | None = None) -> DataFrame:
-    out = wh.path("silver", "ad_events_stream")
-    q = _start(dedup_stream(read_stream(spark, source, schema, max_files)).writeStream.format("parquet")
-               .option("path", out).outputMode("append"), wh, "ad_events_dedup").start()
+    q = _start(read_stream(spark, source, schema, max_files).writeStream.foreachBatch(
+        lambda df, bid: store_new_events(df, wh)), wh, "ad_events_dedup").start()
     run_to_end(q)
-    return spark.read.parquet(out)
+    return wh.table(spark, "silver", EVENTS_TABLE).select(*schema.names)
 
 
 def stream_ad_events_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,46 +101,31 @@ AD_HOURLY_KPIS_SQL = (
     "CAST(coalesce(sum(revenue_micros), 0) AS DOUBLE) / 1e6 AS revenue FROM ev GROUP BY ALL")
 
 
-def add_hourly_batch(batch: DataFrame, batch_id: int, wh: Warehouse, table: str = "ad_hourly_kpis") -> None:
-    """Fold one micro-batch of new events into the hourly table.
+def refresh_hours(batch: DataFrame, wh: Warehouse, table: str = "ad_hourly_kpis") -> None:
+    """Store a micro-batch's new events and recompute the hours of the ads that it touches.
 
-    Each row remembers the last batch added to it, so replaying a batch after a failure
-    adds nothing twice; the upsert replaces the touched rows in one staged write.
+    The hours are summed from the stored events, so a batch replayed after a failure ends
+    with the same table. Only the touched days of both tables are read or rewritten.
     """
-    spark = batch.sparkSession
-    typed = batch.withColumn("__type", event_type("event_type")).filter(F.col("__type").isin(*EVENT_TYPES))
-    agg = typed.groupBy("ad_id", F.window("event_ts", "1 hour").start.alias("window_start")).agg(
-        F.count_if(F.col("__type") == "impression").alias("b_imp"),
-        F.count_if(F.col("__type") == "click").alias("b_clk"),
-        F.count_if(F.col("__type") == "conversion").alias("b_conv"),
-        F.coalesce(F.sum("cost_micros"), F.lit(0)).alias("b_cost"),
-        F.coalesce(F.sum("revenue_micros"), F.lit(0)).alias("b_rev"))
-    if wh.exists(spark, "gold", table):
-        cur = wh.table(spark, "gold", table).join(agg.select(*HOURLY_KEYS), list(HOURLY_KEYS), "left_semi")
-    else:
-        cur = spark.createDataFrame([], "ad_id string, window_start timestamp, impressions bigint, clicks bigint, "
-                                        "conversions bigint, cost_micros bigint, revenue_micros bigint, "
-                                        "last_batch bigint")
-    j = agg.join(cur, list(HOURLY_KEYS), "left")
-    fresh = F.col("last_batch").isNull() | (F.col("last_batch") < F.lit(batch_id))
-
-    def add(old: str, new: str):
-        return F.when(fresh, F.coalesce(F.col(old), F.lit(0)) + F.col(new)).otherwise(F.col(old)).cast("bigint")
-
-    merged = j.select(*HOURLY_KEYS, add("impressions", "b_imp").alias("impressions"),
-                      add("clicks", "b_clk").alias("clicks"), add("conversions", "b_conv").alias("conversions"),
-                      add("cost_micros", "b_cost").alias("cost_micros"),
-                      add("revenue_micros", "b_rev").alias("revenue_micros"),
-                      F.when(fresh, F.lit(batch_id)).otherwise(F.col("last_batch")).cast("bigint")
-                      .alias("last_batch"))
-    upsert_table(merged, wh, "gold", table, list(HOURLY_KEYS))
+    events = store_new_events(batch, wh, f"{table}_events")
+    hour = F.window("event_ts", "1 hour").start
+    touched = batch.select("ad_id", hour.alias("window_start"), utc_date("event_ts").alias("event_date")).distinct()
+    days = [r[0] for r in touched.select("event_date").distinct().collect()]
+    typed = (events.filter(F.col("event_date").isin(days)).withColumn("__type", event_type("event_type"))
+             .filter(F.col("__type").isin(*EVENT_TYPES)).withColumn("window_start", hour))
+    summed = typed.join(touched.select(*HOURLY_KEYS), list(HOURLY_KEYS), "left_semi").groupBy(*HOURLY_KEYS, "event_date").agg(
+        F.count_if(F.col("__type") == "impression").alias("impressions"),
+        F.count_if(F.col("__type") == "click").alias("clicks"),
+        F.count_if(F.col("__type") == "conversion").alias("conversions"),
+        F.coalesce(F.sum("cost_micros"), F.lit(0)).alias("cost_micros"),
+        F.coalesce(F.sum("revenue_micros"), F.lit(0)).alias("revenue_micros"))
+    upsert_table(summed, wh, "gold", table, [*HOURLY_KEYS, "event_date"], ("event_date",))
 
 
 def ad_hourly_kpis_job(spark: SparkSession, source: str, schema, wh: Warehouse,
                        max_files: int | None = None, table: str = "ad_hourly_kpis") -> DataFrame:
-    events = dedup_stream(read_stream(spark, source, schema, max_files))
-    q = _start(events.writeStream.foreachBatch(lambda df, bid: add_hourly_batch(df, bid, wh, table)), wh,
-               "ad_hourly_kpis").start()
+    q = _start(read_stream(spark, source, schema, max_files).writeStream.foreachBatch(
+        lambda df, bid: refresh_hours(df, wh, table)), wh, "ad_hourly_kpis").start()
     run_to_end(q)
     t = wh.table(spark, "gold", table)
     return t.select(*HOURLY_KEYS, "impressions", "clicks", "conversions",
@@ -247,7 +238,11 @@ def sessionise_batch(batch: DataFrame, wh: Warehouse, gap_seconds: int = GAP_SEC
     else:
         span = bounds
     us = F.unix_micros("event_ts")
-    in_span = stored.join(span, "user_id").filter((us >= F.col("__lo")) & (us <= F.col("__hi")))
+    reach_all = span.agg(F.min("__lo"), F.max("__hi")).first()
+    if reach_all[0] is None:
+        return
+    days = F.col("view_date").between(*[F.to_date(F.timestamp_micros(F.lit(t))) for t in reach_all])
+    in_span = stored.filter(days).join(span, "user_id").filter((us >= F.col("__lo")) & (us <= F.col("__hi")))
     rebuilt = sessions(in_span.drop("__lo", "__hi"), gap_seconds).withColumn("start_date", utc_date("session_start"))
     if not exists:
         overwrite_table(rebuilt, wh, "gold", SESSION_TABLE, ("start_date",))
@@ -272,10 +267,19 @@ def stream_reader_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def landing_ingest_job(spark: SparkSession, landing_dir: str, schema, wh: Warehouse, table: str = "ad_events",
                        max_files: int | None = None) -> DataFrame:
-    """Append every new landing file to a bronze table exactly once (file sink with a commit log)."""
-    out = wh.path("bronze", table)
-    q = _start(read_stream(spark, landing_dir, schema, max_files).writeStream.format("parquet")
-               .option("path", out).outputMode("append"), wh, f"landing_{table}").start()
-    run_to_end(q)
-    return spark.read.parquet(out)
+    """Append every new landing file to a bronze table exactly once.
 
+    Each micro-batch replaces the partition named after it, so one that is replayed after a
+    stop takes the place of what it had written.
+    """
+    def append(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("ingest_batch", F.lit(batch_id))
+        if not wh.exists(spark, "bronze", table):
+            overwrite_table(rows, wh, "bronze", table, ("ingest_batch",), rebalance=False)
+        else:
+            wh.table(spark, "bronze", table)
+            overwrite_partitions(rows, wh.name("bronze", table))
+
+    q = _start(read_stream(spark, landing_dir, schema, max_files).writeStream.foreachBatch(append), wh, f"landing_{table}").start()
+    run_to_end(q)
+    return wh.table(spark, "bronze", table).select(*schema.names)

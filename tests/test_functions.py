@@ -87,3 +87,25 @@ def test_utc_date_ignores_session_zone(spark, tz):
         assert str(d) == "2026-01-01"
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_revenue_per_thousand_of_large_sums(spark):
+    from broadsheet.functions.kpis import rpm_from_micros
+    df = spark.createDataFrame([(10**15, 7), (10**18, 3), (-10**15, 7)], "r long, n long")
+    got = [r[0] for r in df.select(rpm_from_micros("r", "n")).collect()]
+    assert got == [142857142857.14, 333333333333333.33, -142857142857.14]
+
+
+def test_landing_names_arrays_and_padded_keys(spark, tmp_path):
+    import pytest
+    from broadsheet.sources import landing as L
+    (tmp_path / "a.csv").write_text("key,n\n007,1\n12,2\n")
+    assert [f.dataType.simpleString() for f in L.read_csv(spark, str(tmp_path / "a.csv")).schema] == ["string", "int"]
+    (tmp_path / "A.csv").write_text("key\n1\n")
+    with pytest.raises(L.LandingError):
+        L.list_landing(spark, str(tmp_path))
+    (tmp_path / "two.json").write_text('[{"a": "] ["}]\n[{"a": "x"}]')
+    (tmp_path / "one.json").write_text('[{"a": "] [ \\" ["}, {"a": null}]')
+    assert L.read_json_arrays(spark, str(tmp_path / "one.json")).count() == 2
+    with pytest.raises(L.LandingError):
+        L.read_json_arrays(spark, str(tmp_path / "two.json"))

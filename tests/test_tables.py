@@ -72,8 +72,8 @@ def test_landing_names_formats_and_errors(spark, tmp_path):
     wh = Warehouse.fresh(spark, "test")
     out = {r.table_name: r.row_count for r in L.landing_to_bronze(spark, str(land), wh).collect()}
     assert out == {"a": 2, "b_v2": 2}
-    a = wh.table(spark, "bronze", "a").orderBy("id").collect()
-    assert a[1].title == 'x, "y"\nz' and a[0].title == "  spaced"
+    a = {r.id: r.title for r in wh.table(spark, "bronze", "a").collect()}
+    assert a == {"007": 'x, "y"\nz', "2": "  spaced"}
     b = wh.table(spark, "bronze", "b_v2").orderBy("id").collect()
     assert b[0].tags == ["p", "q"] and b[0].o.k == 1 and b[1].tags is None
     with pytest.raises(L.LandingError):
@@ -126,8 +126,5 @@ def test_incremental_kpis_equal_full_recompute_and_rerun_is_noop(spark, odd_dir)
     again = rows_of(incremental.run_incremental(spark, log, wh, unit="week"))
     assert again == first
     # Re-applying an already applied load recomputes the same rows.
-    from broadsheet.operators.events import EVENT_COLUMNS, counted_events
-    ev = counted_events(log, (*EVENT_COLUMNS, "ingested_at")).withColumn(
-        "__load", incremental.load_start("ingested_at", "week"))
-    last = ev.agg(F.max("__load")).first()[0]
-    assert rows_of(incremental.apply_load(ev, last, wh)) == first
+    last = log.agg(F.max(incremental.load_start("ingested_at", "week"))).first()[0]
+    assert rows_of(incremental.apply_load(log, last, "week", wh).select(*incremental.KPI_COLUMNS)) == first
