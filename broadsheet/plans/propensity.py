@@ -47,13 +47,13 @@ def click_features(views: DataFrame, ads: DataFrame, articles: DataFrame) -> Dat
 
 
 def propensity_pipeline() -> Pipeline:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep", stringOrderType="alphabetAsc")
-           for c in CATEGORICAL]
+    idx = StringIndexer(inputCols=list(CATEGORICAL), outputCols=[f"{c}_i" for c in CATEGORICAL], handleInvalid="keep",
+                        stringOrderType="alphabetAsc")
     ohe = OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORICAL], outputCols=[f"{c}_v" for c in CATEGORICAL],
                         handleInvalid="keep")
     vec = VectorAssembler(inputCols=[*NUMERIC, *[f"{c}_v" for c in CATEGORICAL]], outputCol="features")
     lr = LogisticRegression(maxIter=100, regParam=1e-4, elasticNetParam=0.0, standardization=True)
-    return Pipeline(stages=[*idx, ohe, vec, lr])
+    return Pipeline(stages=[idx, ohe, vec, lr])
 
 
 def click_propensity_model(spark: SparkSession, tables_dir: str, holdout_mod: int = 5) -> DataFrame:
@@ -62,6 +62,6 @@ def click_propensity_model(spark: SparkSession, tables_dir: str, holdout_mod: in
                         DIM_ADS.tiebreak)
     feats = click_features(read_source(spark, tables_dir, "page_views"), ads, article_attrs(spark, tables_dir))
     is_test = F.pmod(F.xxhash64("view_id"), F.lit(holdout_mod)) == 0
-    model = propensity_pipeline().fit(feats.filter(~is_test))
+    model = propensity_pipeline().fit(feats.filter(~is_test & F.col("label").isNotNull()))
     scored = model.transform(feats.filter(is_test))
     return scored.select("view_id", vector_to_array("probability")[1].alias("click_probability"))
