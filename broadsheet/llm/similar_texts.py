@@ -204,12 +204,13 @@ def index_keys(size: int, token: np.ndarray, held: np.ndarray, similar: int = SI
 
 
 def _could_link(entries: DataFrame, similar: int) -> DataFrame:
-    """``entries`` of the index without documents that can't be similar to any other under their key.
+    """``entries`` of the index without documents that can't be similar to one of another group under their key.
 
     The fewer tokens a document has left to share from the key on, the smaller its partner
     must be.
     """
-    least = entries.groupBy("key").agg(F.min("size").alias("least"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    least = (entries.groupBy("key").agg(F.min("size").alias("least"), F.min("group").alias("low"), F.max("group").alias("high"))
+             .filter("low < high").drop("low", "high"))
     return entries.join(least, "key").filter((F.col("left") * 100 >= F.col("size") * similar) & ((F.col("least") <= F.col("left")) | (
         F.col("left") * 100 >= (F.col("size") + F.col("least") - F.col("left")) * similar))).drop("least")
 
@@ -244,17 +245,16 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", sim
     sets = found.join(equal.filter("id <> one").select("id"), "id", "left_anti")
 
     entries = sets.select("id", "size", "shared", F.explode(F.arrays_zip("keys", "left")).alias("k"))
-    entries = entries.select("id", "size", "shared", F.col("k.keys").alias("key"), F.col("k.left").alias("left"))
+    entries = entries.select("id", "size", "shared", F.col("k.keys").alias("key"), F.col("k.left").alias("left"), F.col("id").alias("group"))
     entries = stored(_could_link(entries, similar), "index")
     links = None
     for step in range(3):
         if links is None:
-            now = entries.withColumn("group", F.col("id"))
+            now = entries
         else:
             groups = connected_components(links)
             now = entries.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component")
-            open_ = now.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
-            now = stored(_could_link(now.join(open_.select("key"), "key"), similar), "open-index")
+            now = stored(_could_link(now, similar), "open-index")
         if step < 2:
             # Every document under a key against one: first the one with the fewest tokens of its
             # own, which is nearest to what the others have in common, then random ones.
