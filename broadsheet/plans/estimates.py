@@ -1,10 +1,13 @@
 """Approximate reach, quantiles and heavy hitters with mergeable sketches.
 
-Distinct counts use HyperLogLog sketches (``hll_sketch_agg``): they are built per group
+Daily reach uses HyperLogLog sketches (``hll_sketch_agg``): they are built per group
 on each task, merged in the shuffle, and can be unioned again at a coarser grain
 (``hll_union_agg``), so daily per-ad sketches roll up to advertisers without revisiting
-events. At ``lg_k = 16`` the relative standard error is about 0.4 %, and a sketch stays in
-its exact list mode for small counts.
+events. At ``lg_k = 16`` the relative standard error is about 0.4 %.
+
+Readers per article use theta sketches, which keep whole 64-bit hashes: up to
+``2 ** lg_entries`` readers they count exactly, beyond that with a standard error of about
+0.8 % at ``lg_entries = 14``.
 """
 
 from __future__ import annotations
@@ -22,14 +25,15 @@ from broadsheet.plans.reading import article_attrs
 from broadsheet.sources.tables import read_source
 
 LG_K = 16
+LG_ENTRIES = 14
 
 
-def approx_distinct_readers(spark: SparkSession, tables_dir: str, lg_k: int = LG_K) -> DataFrame:
-    """Per article: exact views and an HLL estimate of distinct non-NULL readers."""
+def approx_distinct_readers(spark: SparkSession, tables_dir: str, lg_entries: int = LG_ENTRIES) -> DataFrame:
+    """Per article: exact views and an estimate of distinct non-NULL readers, exact for small numbers."""
     v = read_source(spark, tables_dir, "page_views")
     return v.groupBy("article_id").agg(
         F.count(F.lit(1)).alias("views"),
-        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)), F.lit(0)).cast("bigint")
+        F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg("user_id", lg_entries)), F.lit(0)).cast("bigint")
         .alias("readers_estimate"))
 
 

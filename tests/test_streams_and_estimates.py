@@ -2,10 +2,11 @@
 sketch estimates stay within their error bounds; the propensity model beats chance."""
 
 import os
+from collections import Counter
 
 from pyspark.sql import functions as F
 
-from broadsheet.operators.dimensions import DIMENSIONS, DIM_ARTICLES, build_dimension
+from broadsheet.operators.dimensions import DIM_ADS, DIM_ARTICLES, DIMENSIONS, build_dimension
 from broadsheet.plans import changes as C
 from broadsheet.plans import estimates as E
 from broadsheet.plans import gold as G
@@ -96,6 +97,31 @@ def test_distinct_reader_estimates_within_bounds(spark, mid_dir):
             assert abs(r.readers_estimate - n) <= 0.05 * n
 
 
+def test_top_articles_are_those_above_the_share(spark, small_dir):
+    views = [r.article_id for r in read_source(spark, small_dir, "page_views").select("article_id").collect()]
+    counts = Counter(views)
+    got = {r.article_id: r.views_estimate for r in E.approx_top_articles(spark, small_dir).collect()}
+    assert got == {a: n for a, n in counts.items() if n >= 0.005 * len(views)}
+
+
+def test_advertiser_reach_within_bounds(spark, odd_dir):
+    advertiser = {r.ad_id: r.advertiser for r in build_dimension(
+        read_source(spark, odd_dir, "bronze_ads"), DIM_ADS).select("ad_id", "advertiser").collect()}
+    seen = {}
+    for r in read_source(spark, odd_dir, "ad_events").select(
+            "event_id", "event_type", "user_id", "ad_id", F.to_date("event_ts").alias("day")).collect():
+        if (r.event_type or "").strip().lower() == "impression" and r.user_id is not None:
+            name = (advertiser.get(r.ad_id) or "").strip().lower() or None
+            events, readers = seen.setdefault((name, r.day), (set(), set()))
+            events.add(r.event_id)
+            readers.add(r.user_id)
+    got = {(r.advertiser, r.event_date): r for r in E.approx_advertiser_reach(spark, odd_dir).collect()}
+    assert got.keys() == seen.keys()
+    for key, (events, readers) in seen.items():
+        assert got[key].impressions == len(events)
+        assert abs(got[key].reach_estimate - len(readers)) <= 0.05 * len(readers)
+
+
 def test_read_time_quantiles_rank_error(spark, small_dir):
     got = {r.category: r for r in E.approx_read_time_quantiles(spark, small_dir).collect()}
     v = read_source(spark, small_dir, "page_views").filter("read_time_seconds >= 0")
