@@ -81,9 +81,9 @@ def upsert_changes(spark: SparkSession, wh: Warehouse, changes: DataFrame, spec:
     return upsert_table(batch, wh, "silver", table, [spec.hash_col])
 
 
-def upsert_dim_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+def upsert_dim_articles(spark: SparkSession, tables_dir: str, wh: Warehouse | None = None) -> DataFrame:
     """Build the article dimension, then upsert the whole change feed into it."""
-    wh = Warehouse.fresh(spark)
+    wh = wh or Warehouse.fresh(spark)
     overwrite_table(build_dimension(read_source(spark, tables_dir, "bronze_articles"), DIM_ARTICLES), wh,
                     "silver", DIM_ARTICLES.name)
     out = upsert_changes(spark, wh, read_source(spark, tables_dir, "article_updates"))
@@ -115,12 +115,12 @@ def replay_state(dim: DataFrame, changes: DataFrame, spec: DimensionSpec = DIM_A
     return untouched.select(*out_cols).unionByName(changed.select(*out_cols)).unionByName(new.select(*out_cols))
 
 
-def replay_article_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def replay_article_changes(spark: SparkSession, tables_dir: str, wh: Warehouse | None = None) -> DataFrame:
     """Replay the change feed day by day onto the article dimension and write the result.
 
     Output carries ``last_change_id``, the change last applied to each row (NULL if none).
     """
-    wh = Warehouse.fresh(spark)
+    wh = wh or Warehouse.fresh(spark)
     start = build_dimension(read_source(spark, tables_dir, "bronze_articles"), DIM_ARTICLES)
     state = replay_state(start, read_source(spark, tables_dir, "article_updates"))
     return overwrite_table(state, wh, "silver", "dim_articles_replayed")

@@ -70,7 +70,7 @@ def run_incremental(spark: SparkSession, ad_events: DataFrame, wh: Warehouse, un
     return wh.table(spark, "gold", table).select(*KPI_COLUMNS)
 
 
-def incremental_ad_kpis_upsert(spark: SparkSession, tables_dir: str, unit: str = "week") -> DataFrame:
+def incremental_ad_kpis_upsert(spark: SparkSession, tables_dir: str, unit: str = "week", wh: Warehouse | None = None) -> DataFrame:
     """Build the daily per-ad KPI table load by load (weekly arrival loads by default)."""
-    wh = Warehouse.fresh(spark)
+    wh = wh or Warehouse.fresh(spark)
     return run_incremental(spark, read_source(spark, tables_dir, "ad_events"), wh, unit)

@@ -185,9 +185,9 @@ def ad_events_to_silver_tables(ad_events: DataFrame, wh: Warehouse) -> DataFrame
     return overwrite_table(valid, wh, "silver", "ad_events")
 
 
-def ad_events_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ad_events_to_silver(spark: SparkSession, tables_dir: str, wh: Warehouse | None = None) -> DataFrame:
     """Silver ad events (normalised type, no copies); unusable rows go to quarantine with a reason."""
-    return ad_events_to_silver_tables(read_source(spark, tables_dir, "ad_events"), Warehouse.fresh(spark))
+    return ad_events_to_silver_tables(read_source(spark, tables_dir, "ad_events"), wh or Warehouse.fresh(spark))
 
 
 def split_page_views(views: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -199,9 +199,9 @@ def split_page_views(views: DataFrame) -> tuple[DataFrame, DataFrame]:
     return tagged.filter(F.col("reason").isNull()).drop("reason"), tagged.filter(F.col("reason").isNotNull())
 
 
-def page_views_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+def page_views_to_silver(spark: SparkSession, tables_dir: str, wh: Warehouse | None = None) -> DataFrame:
     """Silver page views; views with impossible measures go to quarantine with a reason."""
-    wh = Warehouse.fresh(spark)
+    wh = wh or Warehouse.fresh(spark)
     valid, invalid = split_page_views(read_source(spark, tables_dir, "page_views"))
     overwrite_table(invalid, wh, "quarantine", "page_views_rejected")
     return overwrite_table(valid, wh, "silver", "page_views")
@@ -219,7 +219,7 @@ def late_events(ad_events: DataFrame, lag_hours: int = LATE_LAG_HOURS) -> DataFr
                        whole_seconds_between("event_ts", "ingested_at").alias("lag_seconds"))
 
 
-def late_event_quarantine(spark: SparkSession, tables_dir: str, lag_hours: int = LATE_LAG_HOURS) -> DataFrame:
+def late_event_quarantine(spark: SparkSession, tables_dir: str, lag_hours: int = LATE_LAG_HOURS, wh: Warehouse | None = None) -> DataFrame:
     """Quarantine table of events that arrived too late for their day's first processing."""
     return overwrite_table(late_events(read_source(spark, tables_dir, "ad_events"), lag_hours),
-                           Warehouse.fresh(spark), "quarantine", "late_ad_events")
+                           wh or Warehouse.fresh(spark), "quarantine", "late_ad_events")

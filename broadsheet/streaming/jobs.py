@@ -83,10 +83,10 @@ def ad_events_dedup_job(spark: SparkSession, source: str, schema, wh: Warehouse,
     return wh.table(spark, "silver", EVENTS_TABLE).select(*schema.names)
 
 
-def stream_ad_events_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_ad_events_dedup(spark: SparkSession, tables_dir: str, wh: Warehouse | None = None) -> DataFrame:
     """Redelivered ad events dropped as the log streams in; the deduplicated log read back."""
     schema = read_source(spark, tables_dir, "ad_events").schema
-    return ad_events_dedup_job(spark, table_source(tables_dir, "ad_events"), schema, Warehouse.fresh(spark))
+    return ad_events_dedup_job(spark, table_source(tables_dir, "ad_events"), schema, wh or Warehouse.fresh(spark))
 
 
 HOURLY_KEYS = ("ad_id", "window_start")
@@ -133,10 +133,10 @@ def ad_hourly_kpis_job(spark: SparkSession, source: str, schema, wh: Warehouse,
                     (F.col("revenue_micros") / F.lit(1e6)).alias("revenue"))
 
 
-def stream_ad_hourly_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_ad_hourly_kpis(spark: SparkSession, tables_dir: str, wh: Warehouse | None = None) -> DataFrame:
     """Live hourly delivery and money per ad; late events update their hour."""
     schema = read_source(spark, tables_dir, "ad_events").schema
-    return ad_hourly_kpis_job(spark, table_source(tables_dir, "ad_events"), schema, Warehouse.fresh(spark))
+    return ad_hourly_kpis_job(spark, table_source(tables_dir, "ad_events"), schema, wh or Warehouse.fresh(spark))
 
 
 ARTICLE_TABLE = "dim_articles_live"
@@ -173,12 +173,12 @@ def article_upsert_job(spark: SparkSession, source: str, schema, start_dim: Data
                                                    DIM_ARTICLES.sk_col)
 
 
-def stream_article_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_article_upsert(spark: SparkSession, tables_dir: str, wh: Warehouse | None = None) -> DataFrame:
     """Keep the silver article dimension current from the streaming change feed."""
     start = build_dimension(read_source(spark, tables_dir, "bronze_articles"), DIM_ARTICLES)
     schema = read_source(spark, tables_dir, "article_updates").schema
     return article_upsert_job(spark, table_source(tables_dir, "article_updates"), schema, start,
-                              Warehouse.fresh(spark))
+                              wh or Warehouse.fresh(spark))
 
 
 def engagement_enrichment_job(spark: SparkSession, source: str, schema, dims: dict[str, DataFrame],
@@ -195,12 +195,12 @@ def engagement_enrichment_job(spark: SparkSession, source: str, schema, dims: di
     return spark.read.parquet(out).select(*VIEW_ENGAGEMENT_COLUMNS)
 
 
-def stream_engagement_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_engagement_enrichment(spark: SparkSession, tables_dir: str, wh: Warehouse | None = None) -> DataFrame:
     """Enrich live page views with dimension keys and attributes as they arrive."""
     dims = {d.name: build_dimension(read_source(spark, tables_dir, bronze_name(d)), d) for d in DIMENSIONS}
     schema = read_source(spark, tables_dir, "page_views").schema
     return engagement_enrichment_job(spark, table_source(tables_dir, "page_views"), schema, dims,
-                                     Warehouse.fresh(spark))
+                                     wh or Warehouse.fresh(spark))
 
 
 SESSION_VIEWS = "reader_views"
@@ -259,10 +259,10 @@ def reader_sessions_job(spark: SparkSession, source: str, schema, wh: Warehouse,
     return wh.table(spark, "gold", SESSION_TABLE).select(*SESSION_COLUMNS)
 
 
-def stream_reader_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_reader_sessions(spark: SparkSession, tables_dir: str, wh: Warehouse | None = None) -> DataFrame:
     """Sessionise the live reading log; late views merge or bridge sessions."""
     schema = read_source(spark, tables_dir, "page_views").schema
-    return reader_sessions_job(spark, table_source(tables_dir, "page_views"), schema, Warehouse.fresh(spark))
+    return reader_sessions_job(spark, table_source(tables_dir, "page_views"), schema, wh or Warehouse.fresh(spark))
 
 
 def landing_ingest_job(spark: SparkSession, landing_dir: str, schema, wh: Warehouse, table: str = "ad_events",

@@ -128,3 +128,12 @@ def test_incremental_kpis_equal_full_recompute_and_rerun_is_noop(spark, odd_dir)
     # Re-applying an already applied load recomputes the same rows.
     last = log.agg(F.max(incremental.load_start("ingested_at", "week"))).first()[0]
     assert rows_of(incremental.apply_load(log, last, "week", wh).select(*incremental.KPI_COLUMNS)) == first
+
+
+def test_job_run_twice_replaces_its_table_in_a_named_warehouse(spark, small_dir):
+    from broadsheet.plans import gold
+    wh = Warehouse.fresh(spark, "test")
+    want = rows_of(gold.article_engagement_from_views(spark, small_dir))
+    for _ in range(2):
+        assert rows_of(gold.zorder_view_engagement(spark, small_dir, wh=wh)) == want
+        assert wh.table(spark, "gold", "fact_view_engagement_zordered").count() == len(want)
