@@ -13,6 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from broadsheet.llm.storage import stored
@@ -111,20 +112,19 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFram
         asked = asked.join(blocks.select("block", "width", "ids", "data"), ["block", "width"])
         return asked.mapInPandas(run, "query_id long, vec_id long, score long")
 
-    order = F.struct((-F.col("bound")).alias("b"), "block")
-    first = F.array_sort(F.collect_list(order))
-    plan = bound.groupBy("query_id").agg(F.slice(first, 1, FIRST_BLOCKS).alias("first"))
-    bound = bound.join(plan, "query_id").withColumn("is_first", F.array_contains("first", order))
-    early = stored(score(bound.filter("is_first")), "topk-first")
+    # Ranks up to a limit are cut in every task before the shuffle, so no query's blocks are gathered.
+    place = F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("bound"), "block"))
+    first = bound.withColumn("place", place).filter(F.col("place") <= FIRST_BLOCKS).drop("place")
+    early = stored(score(first), "topk-first")
 
     def ranked(found: DataFrame) -> DataFrame:
-        best = F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("s"), "vec_id"))), 1, k)
-        return found.groupBy("query_id").agg(best.alias("best"))
+        order = W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
 
-    reached = ranked(early).select("query_id", F.when(F.size("best") == k, -F.element_at("best", k)["s"]).alias("kth"))
-    late = bound.filter("not is_first").join(reached, "query_id", "left").filter("kth is null or bound >= kth")
-    return (ranked(early.unionByName(score(late))).select("query_id", F.posexplode("best").alias("rank", "hit"))
-            .select("query_id", (F.col("rank") + 1).alias("rank"), F.col("hit.vec_id").alias("vec_id"), (-F.col("hit.s")).alias("score")))
+    reached = ranked(early).filter(F.col("rank") == k).select("query_id", F.col("score").alias("kth"))
+    late = (bound.join(first.select("query_id", "width", "block"), ["query_id", "width", "block"], "left_anti")
+            .join(reached, "query_id", "left").filter("kth is null or bound >= kth"))
+    return ranked(early.unionByName(score(late))).select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
