@@ -1,9 +1,11 @@
-"""An interpolated modified Kneser-Ney model of word pairs, and the probability of texts under it.
-
-Spark counts the pairs and shares them out by their first word. Every task writes its share as
-arrays sorted by hash to the shared folder; the tasks that score texts map these files into
-memory and look up many pairs at once. Texts are sequences of words, lower-cased from A to Z,
-and one end token, which also stands before the first word.
+"""An interpolated modified Kneser-Ney model of word triples, and the probability of texts under it.
+
+Spark counts the triples and shares them out by their first two words; how many words stand
+before each pair is then counted by the pair's first word, and how many before each word by
+that word. Every task writes its share as arrays sorted by hash to the shared folder; the tasks
+that score texts map these files into memory and look up many triples at once. Texts are
+sequences of words, lower-cased from A to Z, and one end token, which also stands twice before
+the first word.
 """
 
 from __future__ import annotations
@@ -31,10 +33,12 @@ from broadsheet.sources.tables import read_source
 ID_BITS = 48
 #: The end token's number.
 END = np.uint64(0x5EED5EED5EED)
-#: Pairs that a task gathers before it passes them on.
+#: Tokens that a task gathers before it passes their triples on.
 MOST_GATHERED = 2_000_000
-#: Counts are kept as logarithms in this many steps a power of two, exact up to some hundreds.
-COUNT_STEPS = 1024
+#: The arrays in the files of each kind.
+LAYOUT = {"triples": (np.uint32, np.uint16, np.uint8, np.int64), "pairs": (np.uint32, np.uint16, np.uint8, np.int64),
+          "contexts": (np.uint32, np.uint16, np.uint8, np.int64, np.int64),
+          "firsts": (np.uint64, np.int64), "words": (np.uint64, np.int64)}
 
 
 class Statistics(NamedTuple):
@@ -43,6 +47,7 @@ class Statistics(NamedTuple):
     tokens: int
     distinct: int
     pairs: int
+    triple_discounts: np.ndarray
     pair_discounts: np.ndarray
     word_discounts: np.ndarray
     rest: float
@@ -52,13 +57,15 @@ def _local(path: str) -> str | None:
     return "/" + path.removeprefix("file:").lstrip("/") if path.startswith(("file:", "/")) else None
 
 
-def write_array(folder: str, name: str, array: np.ndarray) -> None:
-    """Write an array file whole or not at all, so that a repeated task does no harm."""
+def write_arrays(folder: str, name: str, *arrays: np.ndarray) -> None:
+    """Write a file of arrays whole or not at all, so that a repeated task does no harm."""
     system, base = (fs.LocalFileSystem(), _local(folder)) if _local(folder) else fs.FileSystem.from_uri(folder)
     system.create_dir(base, recursive=True)
     part = f"{base}/.{name}-{uuid.uuid4().hex}"
     with system.open_output_stream(part) as out:
-        out.write(np.ascontiguousarray(array).tobytes())
+        out.write(np.array([x.nbytes for x in arrays], np.int64).tobytes())
+        for x in arrays:
+            out.write(np.ascontiguousarray(x).tobytes() + bytes(-x.nbytes % 8))
     system.move(part, f"{base}/{name}")
 
 
@@ -69,15 +76,21 @@ class ArrayFolder:
         self.folder, self.local, self.open = folder, _local(folder), {}
         self.own = None if self.local else tempfile.mkdtemp()
 
-    def __call__(self, name: str, kind: type) -> np.ndarray:
+    def __call__(self, kind: str, share: int) -> list[np.ndarray]:
+        name = f"{kind}-{share}"
         if name not in self.open:
             path = f"{self.local or self.own}/{name}"
             if self.own:
                 system, base = fs.FileSystem.from_uri(self.folder)
                 if system.get_file_info(f"{base}/{name}").type != fs.FileType.NotFound:
                     fs.copy_files(f"{base}/{name}", path, source_filesystem=system, destination_filesystem=fs.LocalFileSystem())
-            there = os.path.exists(path) and os.path.getsize(path)
-            self.open[name] = np.memmap(path, kind, "r") if there else np.zeros(0, kind)
+            found, at = [np.zeros(0, k) for k in LAYOUT[kind]], 8 * len(LAYOUT[kind])
+            if os.path.exists(path):
+                data = np.asarray(np.memmap(path, np.uint8, "r"))
+                for k, size in enumerate(data[:at].view(np.int64).tolist()):
+                    found[k] = data[at:at + size].view(LAYOUT[kind][k])
+                    at += size + -size % 8
+            self.open[name] = found
         return self.open[name]
 
     def close(self) -> None:
@@ -86,40 +99,99 @@ class ArrayFolder:
             shutil.rmtree(self.own)
 
 
-def _pack(ids: np.ndarray) -> bytes:
-    """48-bit numbers in six bytes each."""
-    return np.ascontiguousarray(ids.astype("<u8")).view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+def key_arrays(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted 64-bit hashes as the starts of some eight hashes each with equal first bits, and the 16 bits after those.
+
+    A hash that is not among them is taken for one of them about once in 10,000 times.
+    """
+    bits = max(1, (len(key) // 8).bit_length())
+    starts = np.searchsorted(key >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
+    return starts.astype(np.uint32), (key >> np.uint64(48 - bits)).astype(np.uint16)
+
+
+def find_keys(starts: np.ndarray, known: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of hashes in :func:`key_arrays`, and which are there."""
+    bits = (len(starts) - 1).bit_length() - 1
+    top, low = (key >> np.uint64(64 - bits)).astype(np.int64), (key >> np.uint64(48 - bits)).astype(np.uint16)
+    place, stop = starts[top].astype(np.int64), starts[top + 1].astype(np.int64)
+    end, last = stop, len(known) - 1
+    for _ in range(int((stop - place).max(initial=0)).bit_length()):
+        middle = (place + end) >> 1
+        less = (known[np.minimum(middle, last)] < low) & (place < end)
+        place, end = np.where(less, middle + 1, place), np.where(less, end, middle)
+    return place, (place < stop) & (known[np.minimum(place, last)] == low)
+
+
+def count_arrays(n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Counts in a byte each, and the places and values of those from 255."""
+    large = np.flatnonzero(n >= 255)
+    return np.minimum(n, 255).astype(np.uint8), np.column_stack([large, n[large]]).astype(np.int64)
+
+
+def read_counts(small: np.ndarray, large: np.ndarray, place: np.ndarray) -> np.ndarray:
+    n, large = small[place].astype(np.int64), large.reshape(-1, 2)
+    at = np.flatnonzero(n == 255)
+    n[at] = large[np.searchsorted(large[:, 0], place[at]), 1]
+    return n
 
 
-def _unpack(data: bytes) -> np.ndarray:
-    out = np.zeros((len(data) // 6, 8), np.uint8)
-    out[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+def _planes(numbers: np.ndarray, width: int) -> bytes:
+    """The lowest bytes of all numbers, then the second lowest, and so on: they compress well."""
+    return np.ascontiguousarray(numbers.astype("<u8")).view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def _from_planes(data: bytes, width: int) -> np.ndarray:
+    out = np.zeros((len(data) // width, 8), np.uint8)
+    out[:, :width] = np.frombuffer(data, np.uint8).reshape(width, -1).T
     return out.view("<u8").ravel()
 
 
+def _packed(share: np.ndarray, ids: list[np.ndarray], counts: list[np.ndarray]) -> tuple[list[int], list[bytes], list[bytes]]:
+    """Numbers of words and counts by share: each share's words once, and references to them.
+
+    Rows are sorted by share and then by the first of ``ids``, whose references are kept as differences.
+    """
+    cuts = np.append(_runs(share), len(share))
+    out: tuple = ([], [], [])
+    for a, b in zip(cuts, cuts[1:]):
+        known, codes = np.unique(np.concatenate([x[a:b] for x in ids]), return_inverse=True)
+        codes[1:b - a] = np.diff(codes[:b - a])
+        for column, x in zip(out, (int(share[a]), _planes(known, 6), _planes(np.concatenate([codes, *(n[a:b] for n in counts)]), 4))):
+            column.append(x)
+    return out
+
+
+def _unpacked(group: pd.DataFrame, ids: int, counts: int) -> list[np.ndarray]:
+    parts = []
+    for known, numbers in zip(group["known"], group["numbers"]):
+        known, numbers = _from_planes(known, 6), _from_planes(numbers, 4).astype(np.int64).reshape(ids + counts, -1)
+        numbers[0] = np.cumsum(numbers[0])
+        parts.append([*(known[x] for x in numbers[:ids]), *numbers[ids:]])
+    return [np.concatenate(x) for x in zip(*parts)]
+
+
 def pair_key(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return words.mix(first * np.uint64(0x9E3779B97F4A7C15) + second)
 
 
-def token_pairs(chunk: words.Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each token of the chunk's texts with the one before it, and the row it is in."""
+def token_triples(chunk: words.Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each token of the chunk's texts after the two before it, and the row it is in."""
     found = words.hash_words(chunk)
     ids = found.hash >> np.uint64(64 - ID_BITS)
     rows = chunk.last - chunk.first
     edges = words.first_of_row(found.row, rows)
-    return (np.insert(ids, edges[:-1], END), np.insert(ids, edges[1:], END),
-            np.insert(found.row, edges[1:], np.arange(rows)))
+    first = np.insert(ids, edges[:-1], END)
+    before = np.concatenate([[END], first[:-1]])
+    before[edges[:-1] + np.arange(rows)] = END
+    return before, first, np.insert(ids, edges[1:], END), np.insert(found.row, edges[1:], np.arange(rows))
 
 
-def _gathered(key: np.ndarray, first: np.ndarray, second: np.ndarray, n: np.ndarray) -> tuple:
-    """Equal pairs added up, sorted by first word."""
-    order = np.argsort(key, kind="stable")
-    new = np.flatnonzero(np.concatenate([[True], key[order][1:] != key[order][:-1]])) if len(key) else order
-    at = order[new]
-    n = np.add.reduceat(n[order], new) if len(key) else n
-    by_first = np.argsort(first[at], kind="stable")
-    at = at[by_first]
-    return key[at], first[at], second[at], n[by_first]
+def _gathered(key: np.ndarray, values: list[np.ndarray], counts: list[np.ndarray]) -> list[np.ndarray]:
+    """Keys once each in order, with their values and summed counts."""
+    order = np.argsort(key)
+    runs = _runs(key[order])
+    at = order[runs]
+    return [key[at], *(x[at] for x in values), *(np.add.reduceat(n[order], runs) for n in counts)]
 
 
 def _runs(values: np.ndarray) -> np.ndarray:
@@ -127,6 +199,16 @@ def _runs(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])) if len(values) else np.zeros(0, np.int64)
 
 
+def _how_many(n: np.ndarray) -> list[float]:
+    """How many counts are 1, 2, 3 and 4."""
+    return [float(np.sum(n == k)) for k in (1, 2, 3, 4)]
+
+
+def _by_run(n: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """For each run of counts: their sum, and how many are 1, 2, and 3 or more."""
+    return np.column_stack([np.add.reduceat(x, runs, dtype=np.int64) for x in (n, n == 1, n == 2, n > 2)])
+
+
 def _discounts(n: np.ndarray) -> np.ndarray:
     """Discounts of counts 0, 1, 2 and 3 or more, from the numbers of items counted 1 to 4 times."""
     if min(n) <= 0:  # too few texts for the estimate
@@ -138,30 +220,26 @@ def _discounts(n: np.ndarray) -> np.ndarray:
 
 def count(docs: DataFrame, folder: str, bits: int, text: str = "text") -> Statistics:
     """Count the texts of ``docs`` and write the model's arrays, in 2**``bits`` shares, to ``folder``."""
-    shift = np.uint64(ID_BITS - bits)
+    of_hash, of_word = np.uint64(64 - bits), np.uint64(ID_BITS - bits)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
 
         def passed_on() -> pa.RecordBatch:
-            key, first, second, n = _gathered(*(np.concatenate(x) for x in zip(*held)))
+            before, first, second = (np.concatenate(x) for x in zip(*held))
             held.clear()
-            share = first >> shift
-            cuts = np.append(_runs(share), len(share))
-            rows = []
-            for a, b in zip(cuts, cuts[1:]):
-                runs = _runs(first[a:b])
-                rows.append((int(share[a]), _pack(first[a:b][runs]), np.diff(np.append(runs, b - a)).astype("<u4").tobytes(),
-                             _pack(second[a:b]), n[a:b].astype("<u4").tobytes()))
-            kinds = (pa.int32(), *[pa.binary()] * 4)
-            return pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows), kinds)],
-                                              ["share", "first", "runs", "second", "n"])
+            _, before, first, second, n = _gathered(pair_key(pair_key(before, first), second), [before, first, second],
+                                                    [np.ones(len(first), np.int64)])
+            share = pair_key(before, first) >> of_hash
+            order = np.argsort(share << np.uint64(ID_BITS) | first)
+            rows = _packed(share[order], [first[order], before[order], second[order]], [n[order]])
+            return pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(rows, (pa.int32(), pa.binary(), pa.binary()))],
+                                              ["share", "known", "numbers"])
 
         size = 0
         for batch in batches:
             for chunk in words.chunks(batch.column(0)):
-                first, second, _ = token_pairs(chunk)
-                held.append(_gathered(pair_key(first, second), first, second, np.ones(len(first), np.int64)))
+                held.append(token_triples(chunk)[:3])
                 size += len(held[-1][0])
                 if size > MOST_GATHERED:
                     yield passed_on()
@@ -169,52 +247,76 @@ def count(docs: DataFrame, folder: str, bits: int, text: str = "text") -> Statis
         if held:
             yield passed_on()
 
+    def rows_of(share: np.ndarray, ids: list[np.ndarray], counts: list[np.ndarray], totals: list[float]) -> pd.DataFrame:
+        """Packed rows for the next step; the totals of the share travel with the first."""
+        out = pd.DataFrame(dict(zip(("share", "known", "numbers"), _packed(share, ids, counts))))
+        out["totals"] = [totals if k == 0 else None for k in range(len(out))]
+        return out
+
+    def totals_of(group: pd.DataFrame, size: int) -> np.ndarray:
+        return sum((np.array(x) for x in group["totals"] if x is not None), np.zeros(size))
+
+    def write_triples(group: pd.DataFrame) -> pd.DataFrame:
+        """Write one share of the triples and the statistics of their first two words; return how many words precede each pair."""
+        share = int(group["share"].iloc[0])
+        first, before, second, n = _unpacked(group, 3, 1)
+        context = pair_key(before, first)
+        key, context, first, second, n = _gathered(pair_key(context, second), [context, first, second], [n])
+        write_arrays(folder, f"triples-{share}", *key_arrays(key), *count_arrays(n))
+        order = np.argsort(context)
+        runs = _runs(context[order])
+        totals = _by_run(n[order], runs)
+        # Few statistics differ: each is written once, the most common first, with its number for each context.
+        one, two = pair_key(*totals.T.astype(np.uint64)[:2]), pair_key(*totals.T.astype(np.uint64)[2:])
+        _, at, which, often = np.unique(pair_key(one, two), return_index=True, return_inverse=True, return_counts=True)
+        ranked = np.argsort(-often)
+        rank = np.empty(len(ranked), np.int64)
+        rank[ranked] = np.arange(len(ranked))
+        write_arrays(folder, f"contexts-{share}", *key_arrays(context[order][runs] << np.uint64(bits)),
+                     *count_arrays(rank[which]), totals[at[ranked]])
+        _, first, second, before, tokens = _gathered(pair_key(first, second), [first, second], [np.ones(len(n), np.int64), n])
+        order = np.argsort(first)
+        first = first[order]
+        return rows_of(first >> of_word, [first, second[order]], [before[order], tokens[order]], _how_many(n))
+
     def write_pairs(group: pd.DataFrame) -> pd.DataFrame:
-        """Write one share of the pairs and the statistics of its first words; return how many words precede each second."""
+        """Write how many words precede each pair of a share, and the statistics of its first words; return how many precede each second."""
         share = int(group["share"].iloc[0])
-        first = np.concatenate([np.repeat(_unpack(a), np.frombuffer(b, "<u4")) for a, b in zip(group["first"], group["runs"])])
-        second = np.concatenate([_unpack(x) for x in group["second"]])
-        n = np.concatenate([np.frombuffer(x, "<u4") for x in group["n"]]).astype(np.int64)
-        key, first, second, n = _gathered(pair_key(first, second), first, second, n)
-        order = np.argsort(key)
-        write_array(folder, f"pairs-{share}", (key[order] >> np.uint64(32)).astype(np.uint32))
-        write_array(folder, f"counts-{share}", np.round(np.log2(n[order]) * COUNT_STEPS).astype(np.uint16))
-        runs = _runs(first)
-        write_array(folder, f"firsts-{share}", first[runs])
-        write_array(folder, f"totals-{share}", np.column_stack(
-            [np.add.reduceat(x, runs) for x in (n, n == 1, n == 2, n > 2)]).astype(np.int64))
+        first, second, n, tokens = _unpacked(group, 2, 2)
+        key, first, second, n, tokens = _gathered(pair_key(first, second), [first, second], [n, tokens])
+        write_arrays(folder, f"pairs-{share}", *key_arrays(key), *count_arrays(n))
+        order = np.argsort(first)
+        runs = _runs(first[order])
+        write_arrays(folder, f"firsts-{share}", first[order][runs],
+                     np.column_stack([np.add.reduceat(tokens[order], runs), _by_run(n[order], runs)]))
         second, before = np.unique(second, return_counts=True)
-        at = second >> shift
-        cuts = np.append(_runs(at), len(at))
-        out = pd.DataFrame({"share": at[cuts[:-1]].astype(np.int32),
-                            "second": [_pack(second[a:b]) for a, b in zip(cuts, cuts[1:])],
-                            "before": [before[a:b].astype("<u4").tobytes() for a, b in zip(cuts, cuts[1:])]})
-        # Totals of the share travel with its first row.
-        out["totals"] = [[float(x) for x in (n.sum(), len(runs), len(n), *(np.sum(n == k) for k in (1, 2, 3, 4)))]
-                         if k == 0 else None for k in range(len(out))]
-        return out
+        return rows_of(second >> of_word, [second], [before],
+                       [*totals_of(group, 4), float(tokens.sum()), float(len(runs)), float(len(n)), *_how_many(n)])
 
     def write_words(group: pd.DataFrame) -> pd.DataFrame:
         """Write the number of distinct words before each word of a share; return the totals of all that came."""
-        second = np.concatenate([_unpack(x) for x in group["second"]])
-        before = np.concatenate([np.frombuffer(x, "<u4") for x in group["before"]]).astype(np.int64)
-        order = np.argsort(second, kind="stable")
-        runs = _runs(second[order])
-        before = np.add.reduceat(before[order], runs)
-        share = int(group["share"].iloc[0])
-        write_array(folder, f"words-{share}", second[order][runs])
-        write_array(folder, f"before-{share}", before)
-        totals = sum((np.array(x) for x in group["totals"] if x is not None), np.zeros(7))
-        return pd.DataFrame({"totals": [[*totals, *(float(np.sum(before == k)) for k in (1, 2, 3, 4)), float(np.sum(before > 2))]]})
-
-    pairs = docs.select(F.col(text).cast("string").alias("text")).mapInArrow(
-        gather, "share int, first binary, runs binary, second binary, n binary")
-    seconds = pairs.groupBy("share").applyInPandas(write_pairs, "share int, second binary, before binary, totals array<double>")
+        second, before = _unpacked(group, 1, 1)
+        second, before = _gathered(second, [], [before])
+        write_arrays(folder, f"words-{int(group['share'].iloc[0])}", second, before)
+        return pd.DataFrame({"totals": [[*totals_of(group, 11), *_how_many(before), float(np.sum(before > 2))]]})
+
+    packed = "share int, known binary, numbers binary"
+    triples = docs.select(F.col(text).cast("string").alias("text")).mapInArrow(gather, packed)
+    pairs = triples.groupBy("share").applyInPandas(write_triples, f"{packed}, totals array<double>")
+    seconds = pairs.groupBy("share").applyInPandas(write_pairs, f"{packed}, totals array<double>")
     found = seconds.groupBy("share").applyInPandas(write_words, "totals array<double>").collect()
-    total = sum((np.array(r[0]) for r in found), np.zeros(12))
-    word = _discounts(total[7:11])
-    rest = float(word[1:] @ [total[7], total[8], total[11]])
-    return Statistics(int(total[0]), int(total[1]), int(total[2]), _discounts(total[3:7]), word, rest)
+    total = sum((np.array(r[0]) for r in found), np.zeros(16))
+    word = _discounts(total[11:15])
+    rest = float(word[1:] @ [total[11], total[12], total[15]])
+    return Statistics(int(total[4]), int(total[5]), int(total[6]), _discounts(total[:4]), _discounts(total[7:11]), word, rest)
+
+
+def _discounted(n: np.ndarray, totals: np.ndarray, discounts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Probabilities from counts after a context with these totals, and from those after a shorter context."""
+    total = totals[:, 0]
+    n, after = np.where(total > 0, n, 0), np.maximum(total, 1)
+    left = np.where(total > 0, totals[:, 1:] @ discounts[1:] / after, 1.0)
+    return (n - discounts[np.minimum(n, 3)]) / after + left * shorter
 
 
 class Scorer:
@@ -223,48 +325,59 @@ class Scorer:
     def __init__(self, folder: str, bits: int, statistics: Statistics):
         self.arrays, self.bits, self.s = ArrayFolder(folder), bits, statistics
 
-    def _find(self, name: str, kind: type, share: np.ndarray, value: np.ndarray) -> Iterator[tuple]:
-        """For each share: its number, the positions asked, the places in its array, and which are there."""
-        order = np.argsort(share.astype(np.uint64) << np.uint64(56 - self.bits) | (value.astype(np.uint64) >> np.uint64(8)))
+    def _by_share(self, kind: str, share: np.ndarray, key: np.ndarray) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+        """For each share that has any: the positions asked, in the order of their keys, and its arrays."""
+        order = np.argsort(share << np.uint64(64 - self.bits) | key >> np.uint64(self.bits))
         cuts = np.append(_runs(share[order]), len(order))
         for a, b in zip(cuts, cuts[1:]):
-            at, number = order[a:b], int(share[order[a]])
-            known = self.arrays(f"{name}-{number}", kind)
-            if len(known):
-                place = np.minimum(np.searchsorted(known, value[at]), len(known) - 1)
-                there = known[place] == value[at]
-                yield number, at[there], place[there]
-
-    def tokens(self, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Training count of each second word, and its probability after the first."""
-        s, shift = self.s, np.uint64(ID_BITS - self.bits)
+            arrays = self.arrays(kind, int(share[order[a]]))
+            if len(arrays[0]):
+                yield order[a:b], arrays
+
+    def _words(self, kind: str, ids: np.ndarray, width: int) -> np.ndarray:
+        """The numbers kept for each word; zeros for unknown ones."""
+        out = np.zeros((len(ids), width), np.int64)
+        for at, (known, numbers) in self._by_share(kind, ids >> np.uint64(ID_BITS - self.bits), ids << np.uint64(64 - ID_BITS)):
+            place = np.minimum(np.searchsorted(known, ids[at]), len(known) - 1)
+            there = known[place] == ids[at]
+            out[at[there]] = numbers.reshape(-1, width)[place[there]]
+        return out
+
+    def _counts(self, kind: str, share: np.ndarray, key: np.ndarray) -> np.ndarray:
+        n = np.zeros(len(key), np.int64)
+        for at, (starts, known, small, large) in self._by_share(kind, share, key):
+            place, there = find_keys(starts, known, key[at])
+            n[at[there]] = read_counts(small, large, place[there])
+        return n
+
+    def _contexts(self, context: np.ndarray) -> np.ndarray:
+        """The totals of what follows two words."""
+        out, key = np.zeros((len(context), 4), np.int64), context << np.uint64(self.bits)
+        for at, (starts, known, small, large, totals) in self._by_share("contexts", context >> np.uint64(64 - self.bits), key):
+            place, there = find_keys(starts, known, key[at])
+            out[at[there]] = totals.reshape(-1, 4)[read_counts(small, large, place[there])]
+        return out
+
+    def tokens(self, before: np.ndarray, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Training count of each last word, and its probability after the two before it."""
+        s = self.s
         known, which = np.unique(np.concatenate([first, second]), return_inverse=True)
-        share = known >> shift
-        totals, before = np.zeros((len(known), 4)), np.zeros(len(known))
-        for number, at, place in self._find("firsts", np.uint64, share, known):
-            totals[at] = self.arrays(f"totals-{number}", np.int64).reshape(-1, 4)[place]
-        for number, at, place in self._find("words", np.uint64, share, known):
-            before[at] = self.arrays(f"before-{number}", np.int64)[place]
+        one, two = which[:len(first)], which[len(first):]
+        totals, preceding = self._words("firsts", known, 5), self._words("words", known, 1)[:, 0]
         pairs = max(s.pairs, 1)
-        by_word = (before - s.word_discounts[np.minimum(before, 3).astype(int)]) / pairs
+        by_word = (preceding - s.word_discounts[np.minimum(preceding, 3)]) / pairs
         by_word += (s.rest / pairs if s.pairs else 1.0) / (s.distinct + 1)
-        one, two = which[:len(first)], which[len(first):]
-        n = np.zeros(len(first))
-        key = (pair_key(first, second) >> np.uint64(32)).astype(np.uint32)
-        for number, at, place in self._find("pairs", np.uint32, first >> shift, key):
-            n[at] = np.exp2(self.arrays(f"counts-{number}", np.uint16)[place] / COUNT_STEPS)
-        n = np.where(n < 500, np.round(n), n)
-        total = totals[one, 0]
-        after = np.maximum(total, 1)
-        left = np.where(total > 0, totals[one, 1:] @ s.pair_discounts[1:] / after, 1.0)
-        p = (n - s.pair_discounts[np.minimum(n, 3).astype(int)]) / after + left * by_word[two]
-        return totals[two, 0], p
+        n = self._counts("pairs", first >> np.uint64(ID_BITS - self.bits), pair_key(first, second))
+        by_pair = _discounted(n, totals[one, 1:], s.pair_discounts, by_word[two])
+        context = pair_key(before, first)
+        n = self._counts("triples", context >> np.uint64(64 - self.bits), pair_key(context, second))
+        return totals[two, 0], _discounted(n, self._contexts(context), s.triple_discounts, by_pair)
 
     def __call__(self, column: pa.Array) -> list:
         s, out = self.s, np.zeros((4, len(column)))
         for chunk in words.chunks(column):
-            first, second, row = token_pairs(chunk)
-            seen, p = self.tokens(first, second)
+            before, first, second, row = token_triples(chunk)
+            seen, p = self.tokens(before, first, second)
             base = np.log10((seen + 0.1) / (s.tokens + 0.1 * (s.distinct + 1)))
             rows = chunk.last - chunk.first
             for k, x in enumerate((np.ones(len(row)), seen > 0, base, np.log10(p))):

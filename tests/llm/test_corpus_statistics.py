@@ -37,21 +37,24 @@ def test_targets_share_what_is_above_the_limit(spark):
 
 
 def plain_kneser_ney(train, text):
-    pairs = Counter(p for t in train for p in zip(["</s>", *t], [*t, "</s>"]))
-    after, before = Counter(a for a, _ in pairs), Counter(b for _, b in pairs)
-    total = Counter()
-    for (a, _), n in pairs.items():
-        total[a] += n
-    counted = lambda c: np.array([sum(n == k for n in c.values()) for k in (1, 2, 3, 4)])
-    d, e = language_model._discounts(counted(pairs)), language_model._discounts(counted(before))
-    rest = sum(e[min(n, 3)] for n in before.values())
-    assert after
-    out = 0.0
-    for a, b in zip(["</s>", *text], [*text, "</s>"]):
-        low = (before[b] - e[min(before[b], 3)]) / len(pairs) + rest / len(pairs) / (len(total) + 1)
-        left = sum(d[min(n, 3)] for (x, _), n in pairs.items() if x == a) / total[a] if total[a] else 1.0
-        out += math.log10((pairs[a, b] - d[min(pairs[a, b], 3)]) / max(total[a], 1) + left * low)
-    return out
+    def triples(t):
+        return zip(["</s>", "</s>", *t], ["</s>", *t], [*t, "</s>"])
+
+    counts = [Counter(x for t in train for x in triples(t))]
+    counts += [Counter(x[1:] for x in counts[0])]
+    counts += [Counter(x[1:] for x in counts[1])]
+    discounts = [language_model._discounts(np.array([sum(n == k for n in c.values()) for k in (1, 2, 3, 4)])) for c in counts]
+
+    def probability(x):
+        if not x:
+            return 1 / (len(counts[2]) + 1)
+        c, d = counts[3 - len(x)], discounts[3 - len(x)]
+        after = [n for y, n in c.items() if y[:-1] == x[:-1]]
+        if not after:
+            return probability(x[1:])
+        return (c[x] - d[min(c[x], 3)] + sum(d[min(n, 3)] for n in after) * probability(x[1:])) / sum(after)
+
+    return sum(math.log10(probability(x)) for x in triples(text))
 
 
 def test_language_model_equals_a_plain_one(spark):
@@ -72,9 +75,25 @@ def test_language_model_probabilities_add_up(spark):
     score = language_model.Scorer(*model)
     ids = [language_model.END, *(w >> np.uint64(16) for w in language_model.words.hash_words(next(
         language_model.words.chunks(language_model.pa.array(["a b c unseen"])))).hash)]
-    for first in ids:
-        _, p = score.tokens(np.array([first] * 5, np.uint64), np.array(ids, np.uint64))
-        assert p.sum() == pytest.approx(1.0)
+    for before in ids:
+        for first in ids:
+            _, p = score.tokens(*(np.array([x] * 5, np.uint64) for x in (before, first)), np.array(ids, np.uint64))
+            assert p.sum() == pytest.approx(1.0)
+
+
+def test_language_model_knows_two_words_before(spark):
+    docs = spark.createDataFrame([("a x b",), ("c x d",)] * 20, "text string")
+    ask = spark.createDataFrame([("a x b",), ("a x d",)], "text string")
+    seen, unseen = (r.score for r in language_model.add_log_probability(ask, language_model.train(docs), ["text"]).sort("text").collect())
+    assert seen > unseen + 1
+
+
+def test_large_counts_and_hashes_are_found_again():
+    key = np.unique(np.random.default_rng(4).integers(0, 1 << 63, 5000, dtype=np.uint64) * np.uint64(2))
+    n = np.arange(len(key)) % 700
+    place, there = language_model.find_keys(*language_model.key_arrays(key), key)
+    assert there.all() and (language_model.read_counts(*language_model.count_arrays(n), place) == n).mean() > 0.999
+    assert language_model.find_keys(*language_model.key_arrays(key), key + np.uint64(1 << 40))[1].mean() < 0.01
 
 
 def test_language_model_without_training_text(spark):
