@@ -23,8 +23,16 @@ KINDS = (*PATTERNS, "entropy")
 #: Candidate strings for the entropy test: long runs of key characters with a digit among them.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
-#: Least entropy, in bits per character, of a window by its string's character class.
-HEX_BITS, KEY_BITS = 3.0, 3.9
+#: Least entropy, in bits per character, of a window by its string's character class. Of random
+#: strings of 20 characters with one case or both, about one in a hundred has less.
+CLASS_BITS = {
+    "^([0-9a-f]+|[0-9A-F]+)$": 3.0,
+    "^[A-Z0-9]+$": 3.3,
+    "^[a-z0-9]+$": 3.4,
+    "^(?=.*[a-z])(?=.*[A-Z])": 3.6,
+}
+#: The same for strings of one case with signs among them, which are often words joined by hyphens.
+JOINED_BITS = 3.9
 #: Candidates that are no secrets: UUIDs, dates with words, web and file paths, placeholders.
 ALLOWED = (
     r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
@@ -94,7 +102,7 @@ def highest_entropy(string: Column, window: int = WINDOW) -> Column:
 
 def is_high_entropy(string: Column, allowed: tuple[str, ...] = ALLOWED) -> Column:
     """Whether a candidate string has a window of high entropy for its class and isn't allow-listed."""
-    bits = F.when(F.regexp_like(string, F.lit("^([0-9a-f]+|[0-9A-F]+)$")), HEX_BITS).otherwise(KEY_BITS)
+    bits = F.coalesce(*(F.when(F.regexp_like(string, F.lit(k)), b) for k, b in CLASS_BITS.items()), F.lit(JOINED_BITS))
     listed = F.lit(False)
     for pattern in allowed:
         listed = listed | F.regexp_like(string, F.lit(pattern))
