@@ -109,19 +109,34 @@ def is_high_entropy(string: Column, allowed: tuple[str, ...] = ALLOWED) -> Colum
     return F.when(listed, False).otherwise(highest_entropy(string) >= bits)
 
 
+def _outside(run: Column, fixed: Column) -> Column:
+    """The pieces of a span, a window long or more, that no span of the sorted array ``fixed`` covers."""
+    def piece(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("start"), run["kind"].alias("kind"), end.alias("end"))
+
+    def step(state: Column, b: Column) -> Column:
+        return F.struct(F.greatest(state["at"], b["end"]).alias("at"), F.when(
+            b["start"] - state["at"] >= WINDOW, F.concat(state["found"], F.array(piece(state["at"], b["start"]))))
+            .otherwise(state["found"]).alias("found"))
+
+    within = F.filter(fixed, lambda b: (b["start"] < run["end"]) & (run["start"] < b["end"]))
+    start = F.struct(run["start"].alias("at"), F.array().cast(f"array<{SPAN}>").alias("found"))
+    return F.aggregate(F.concat(within, F.array(piece(run["end"], run["end"]))), start, step, lambda s: s["found"])
+
+
 def find_secrets(docs: DataFrame, text: str = "text", allowed: tuple[str, ...] = ALLOWED) -> DataFrame:
     """``docs`` with the spans of its secrets: ``base_spans`` (fixed patterns) and ``spans`` (all).
 
-    Spans are sorted arrays of (start, kind, end), where kind indexes :data:`KINDS`. A
-    high-entropy string counts only where it touches no span of a fixed pattern. A null or
+    Spans are sorted arrays of (start, kind, end), where kind indexes :data:`KINDS`. Spans of
+    fixed patterns are cut out of high-entropy strings, and each piece left is tested. A null or
     empty text has none. Columns with these two names are replaced; repeated rows stay.
     """
     words = F.coalesce(F.col(text), F.lit(""))
     found = [_spans(words, *PATTERNS[k], i) for i, k in enumerate(PATTERNS)]
     docs = docs.withColumn("base_spans", F.sort_array(F.concat(*found)))
     docs = docs.withColumn("spans", _spans(words, CANDIDATE, 0, WINDOW, len(PATTERNS)))
-    keys = F.filter("spans", lambda s: ~F.exists("base_spans", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-                    & is_high_entropy(F.substr(words, s["start"] + 1, s["end"] - s["start"]), allowed))
+    pieces = F.flatten(F.transform("spans", lambda s: _outside(s, F.col("base_spans"))))
+    keys = F.filter(pieces, lambda s: is_high_entropy(F.substr(words, s["start"] + 1, s["end"] - s["start"]), allowed))
     return docs.withColumn("spans", F.when(F.size("spans") == 0, F.col("base_spans")).otherwise(
         F.sort_array(F.concat("base_spans", keys))))
 
