@@ -28,6 +28,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 RAW = frozenset("script style textarea title noscript iframe template svg math xmp noembed noframes".split())
 _RAW_END = {tag: re.compile(f"</{tag}", re.I) for tag in RAW}
 HIDDEN = frozenset("head datalist audio video canvas object select".split())
+#: What can stand in a head; anything else ends it.
+IN_HEAD = frozenset("html head base basefont bgsound link meta title script style noscript noframes template".split())
 BLOCKS = frozenset("address article aside body center dd details dialog dir div dl dt fieldset figcaption figure footer form "
                    "h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre search section summary table "
                    "caption thead tbody tfoot tr td th ul blockquote".split())
@@ -157,6 +159,11 @@ class _Page:
                 if self.open[k].tag in within:
                     return
 
+    def end_head(self) -> None:
+        """Close an open head, whose end tag may be left out."""
+        if self.count.get("head"):
+            self.close_tag({"head"}, set())
+
     def start(self, tag: str, attrs: str) -> None:
         if tag in _CLOSES:
             self.close_tag(*_CLOSES[tag])
@@ -199,6 +206,8 @@ def visible_text(html: str | None) -> str:
     while True:
         m = _TOKEN.search(html, at)
         words_ = html[at:m.start() if m else len(html)]
+        if words_ and page.count.get("head") and not words_.isspace():
+            page.end_head()
         if words_ and not page.open[-1].hidden:
             if page.count.get("pre"):
                 for k, line in enumerate(unescape(words_).split("\n")):
@@ -217,7 +226,12 @@ def visible_text(html: str | None) -> str:
             tag = m["name"].lower()
             if m["end"]:
                 page.end(tag)
-            elif tag in RAW:
+                continue
+            if tag not in IN_HEAD:
+                page.end_head()
+            if tag in ("svg", "math") and m["attrs"].endswith("/"):
+                continue
+            if tag in RAW:
                 end = _RAW_END[tag].search(html, at)
                 at = end.start() if end else len(html)
             else:

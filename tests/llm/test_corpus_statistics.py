@@ -187,6 +187,8 @@ def test_usable_vectors(spark):
     ("<table><tr><th>Name<th>Age<tr><td>Al<td>10</table>", "Name  Age\nAl    10"),
     ("<div hidden>no</div><span style='display: none'>no</span><script>'</p>'</script>yes", "yes"),
     ("<pre>a  b\n  c</pre>", "a  b\n  c"), ("<a href='x>y'>link</a> on", "link on"), ("x<b>y</b>z<", "xyz<"),
+    ("<head><title>T</title><h1>A</h1><p>text", "A\n\ntext"), ("<head> <meta charset=utf-8>\n<title>T</title> text", "text"),
+    ("a <svg width='1'/>b <math/>c", "a b c"),
     ("<div>" * 3000 + "deep", "deep"), ("</p></div>a", "a"),
 ])
 def test_visible_text(html, text):
