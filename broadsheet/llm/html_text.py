@@ -20,20 +20,27 @@ from broadsheet.sources.tables import read_source
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[(?P<data>.*?)(?:\]\]>|\Z)|<[!?][^>]*>?
     |<(?P<end>/?)(?P<name>[A-Za-z][^\s/>]*+)(?P<attrs>(?>[^>"']|"[^"]*"|'[^']*')*+|[^>]*)(?:>|\Z)""", re.S | re.X)
 _BLANKS = re.compile(" {2,}")
-_HIDING = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|\sstyle\s*=\s*["']?[^"'>]*(?:display\s*:\s*none|visibility\s*:\s*hidden)
-    |^(?=.*type\s*=\s*["']?hidden)""", re.S | re.I | re.X)
+_ATTRIBUTE = re.compile(r"""([^\s=/>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]*))?""")
+_MAY_HIDE = re.compile("hidden|display", re.I)
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is not text: everything up to their end tag is passed over.
-RAW = frozenset("script style textarea title noscript iframe template svg math xmp noembed noframes".split())
-_RAW_END = {tag: re.compile(f"</{tag}", re.I) for tag in RAW}
-HIDDEN = frozenset("head datalist audio video canvas object select".split())
+RAW = frozenset("script style title noscript iframe template noembed noframes".split())
+#: Elements whose content is shown as it stands, without tags.
+SHOWN_RAW = frozenset({"textarea", "xmp"})
+_RAW_END = {tag: re.compile(f"</{tag}", re.I) for tag in RAW | SHOWN_RAW}
+HIDDEN = frozenset("head datalist audio video canvas object".split())
+#: Elements that are hidden within drawings and formulas.
+HIDDEN_WITHIN = {"svg": frozenset("defs desc metadata symbol".split()), "math": frozenset({"annotation", "annotation-xml"})}
 #: What can stand in a head; anything else ends it.
 IN_HEAD = frozenset("html head base basefont bgsound link meta title script style noscript noframes template".split())
 BLOCKS = frozenset("address article aside body center dd details dialog dir div dl dt fieldset figcaption figure footer form "
                    "h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre search section summary table "
                    "caption thead tbody tfoot tr td th ul blockquote".split())
 APART = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure hr".split())
+#: Elements that have their own line but may stand in a paragraph: options, and the texts of a drawing.
+LINES = frozenset("option optgroup text".split())
 #: A start tag of the key closes an open element of the first set, unless one of the second stands between.
 _CLOSES = {
     "li": ({"li"}, {"ul", "ol", "menu", "dir"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -46,6 +53,13 @@ _CLOSED_BY_BLOCK = ({"p"}, {"td", "th", "table", "button", "object", "caption",
 WIDEST = 40
 
 
+def _hides(attrs: str) -> bool:
+    """Whether a tag's attributes hide its element."""
+    return bool(_MAY_HIDE.search(attrs)) and any(
+        name.lower() == "hidden" or name.lower() == "style" and _HIDING_STYLE.search(value)
+        for name, value in _ATTRIBUTE.findall(attrs))
+
+
 def _flowed(text: str) -> str:
     """The text with any white space as one blank."""
     for c in "\n\t\r\f":
@@ -143,7 +157,7 @@ class _Page:
                 self.lines.end_line()
                 self.lines.put([self.lines.indent + line for line in _aligned(e.rows)])
                 self.lines.apart = True
-            elif e.tag in BLOCKS:
+            elif e.tag in BLOCKS or e.tag in LINES:
                 if e.tag == "pre" and "".join(self.lines.now).strip():
                     self.lines.put([self.lines.indent + "".join(self.lines.now).rstrip()])
                     self.lines.now.clear()
@@ -159,6 +173,29 @@ class _Page:
                 if self.open[k].tag in within:
                     return
 
+    def is_empty(self, tag: str, attrs: str) -> bool:
+        """Whether the tag closes itself, as those of drawings and formulas can."""
+        return attrs.endswith("/") and (tag in ("svg", "math") or bool(
+            (self.count.get("svg") or self.count.get("math")) and not self.count.get("foreignobject")))
+
+    def text(self, text: str) -> None:
+        """Add text to the innermost element; those with lines of their own keep them."""
+        if self.open[-1].hidden:
+            return
+        if self.open[-1].tag == "textarea":
+            for k, line in enumerate(text.split("\n")):
+                if k:
+                    self.lines.end_line()
+                self.lines.add(line)
+        elif self.count.get("pre"):
+            for k, line in enumerate(text.split("\n")):
+                if k:
+                    self.lines.put([self.lines.indent + "".join(self.lines.now).rstrip()])
+                    self.lines.now.clear()
+                self.lines.now.append(line)
+        else:
+            self.lines.add(text)
+
     def end_head(self) -> None:
         """Close an open head, whose end tag may be left out."""
         if self.count.get("head"):
@@ -169,13 +206,14 @@ class _Page:
             self.close_tag(*_CLOSES[tag])
         if tag in BLOCKS:
             self.close_tag(*_CLOSED_BY_BLOCK)
-        hidden = self.open[-1].hidden or tag in HIDDEN or bool(attrs and _HIDING.search(attrs))
+        hidden = self.open[-1].hidden or tag in HIDDEN or bool(attrs and _hides(attrs))
+        hidden = hidden or any(tag in tags and self.count.get(around) for around, tags in HIDDEN_WITHIN.items())
         if not hidden:
             if tag == "br":
                 self.lines.end_line()
-            elif tag in BLOCKS and tag not in ("td", "th"):
+            elif tag in LINES or tag in BLOCKS and tag not in ("td", "th"):
                 self.lines.end_line(tag in APART and not (tag in ("ul", "ol") and self.count.get("li")))
-        if tag in VOID:
+        if tag in VOID or self.is_empty(tag, attrs):
             return
         self.open.append(_Open(tag, hidden, self.lines))
         self.count[tag] = self.count.get(tag, 0) + 1
@@ -208,15 +246,8 @@ def visible_text(html: str | None) -> str:
         words_ = html[at:m.start() if m else len(html)]
         if words_ and page.count.get("head") and not words_.isspace():
             page.end_head()
-        if words_ and not page.open[-1].hidden:
-            if page.count.get("pre"):
-                for k, line in enumerate(unescape(words_).split("\n")):
-                    if k:
-                        page.lines.put([page.lines.indent + "".join(page.lines.now).rstrip()])
-                        page.lines.now.clear()
-                    page.lines.now.append(line)
-            else:
-                page.lines.add(unescape(words_) if "&" in words_ else words_)
+        if words_:
+            page.text(unescape(words_) if "&" in words_ else words_)
         if not m:
             break
         at = m.end()
@@ -229,11 +260,13 @@ def visible_text(html: str | None) -> str:
                 continue
             if tag not in IN_HEAD:
                 page.end_head()
-            if tag in ("svg", "math") and m["attrs"].endswith("/"):
-                continue
-            if tag in RAW:
+            if tag in _RAW_END and not page.is_empty(tag, m["attrs"]):
                 end = _RAW_END[tag].search(html, at)
-                at = end.start() if end else len(html)
+                start, at = at, end.start() if end else len(html)
+                if tag in SHOWN_RAW:
+                    page.start("pre" if tag == "xmp" else tag, m["attrs"])
+                    page.text(html[start:at] if tag == "xmp" else unescape(html[start:at]))
+                    page.close(len(page.open) - 1)
             else:
                 page.start(tag, m["attrs"])
     page.close(1)

@@ -189,6 +189,11 @@ def test_usable_vectors(spark):
     ("<pre>a  b\n  c</pre>", "a  b\n  c"), ("<a href='x>y'>link</a> on", "link on"), ("x<b>y</b>z<", "xyz<"),
     ("<head><title>T</title><h1>A</h1><p>text", "A\n\ntext"), ("<head> <meta charset=utf-8>\n<title>T</title> text", "text"),
     ("a <svg width='1'/>b <math/>c", "a b c"),
+    ("<p title='the hidden cost'>a</p><p class=\"flex hidden md:block\">b</p><p HIDDEN>c</p>", "a\n\nb"),
+    ("<math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math>", "x=2"),
+    ("<svg><title>no</title><path d='M0'/><text>one</text><text>two</text></svg> on", "one\ntwo\non"),
+    ("<p>Size <select><option>S<option>M</select> <textarea>a &lt;b>\nc</textarea>", "Size\nS\nM\na <b>\nc"),
+    ("<xmp><b>a</b>\n  c</xmp>d", "<b>a</b>\n  c\n\nd"),
     ("<div>" * 3000 + "deep", "deep"), ("</p></div>a", "a"),
 ])
 def test_visible_text(html, text):
