@@ -20,7 +20,7 @@ from broadsheet.llm.quality import held_out
 from broadsheet.sources.tables import read_source
 
 CELLS = 1 << 16
-#: Documents that the scores are learnt from at most, on average.
+#: Documents of each language that its scores are learnt from at most, on average.
 MOST_LEARNT = 20_000
 SWITCH_PENALTY = 12.0
 UNKNOWN = "und"
@@ -66,11 +66,15 @@ def letter_triples(data: np.ndarray) -> np.ndarray:
 def learn(docs: DataFrame, most: int = MOST_LEARNT) -> LanguageModel:
     """Learn from the texts of ``docs`` (``text``, ``lang``); rows without a language are ignored.
 
-    Uses the whole texts of about ``most`` rows at most, chosen by a hash of the text.
+    Uses the whole texts of all rows of a language that has up to ``most``, and of about
+    ``most`` rows of a larger one, chosen by a hash of the text; the row with the smallest
+    hash is always among them, so that no language is left out.
     """
-    known = docs.filter("lang is not null and text is not null").select("text", F.col("lang").alias("lang"))
-    share = min(1.0, most / max(known.count(), 1))
-    known = known.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(np.ceil(share * 1_000_000)))
+    known = docs.filter("lang is not null and text is not null").select(
+        "text", F.col("lang").alias("lang"), F.pmod(F.xxhash64("text"), F.lit(1 << 40)).alias("hash"))
+    sizes = known.groupBy("lang").agg(F.min("hash").alias("least"), F.count("*").alias("rows"))
+    bounds = sizes.select("lang", F.greatest("least", F.lit(float(1 << 40)) * most / F.col("rows")).alias("bound"))
+    known = known.join(F.broadcast(bounds), "lang").filter("hash <= bound").select("text", "lang")
     schema = "lang string, script boolean, cell int, n long"
 
     def count(batches):
