@@ -154,6 +154,7 @@ def label_texts(column: pa.Array, model: LanguageModel, penalty: float = SWITCH_
     count = len(model.languages)
     names = np.array([*model.languages, UNKNOWN], object)
     found, score, spans = np.full(len(column), count), np.zeros(len(column)), [[] for _ in range(len(column))]
+    plain = np.zeros(len(column), bool)  # texts with a letter from A to Z
     held: list[tuple] = []
 
     def search() -> None:
@@ -177,6 +178,8 @@ def label_texts(column: pa.Array, model: LanguageModel, penalty: float = SWITCH_
         start, end, row = word_letters(chunk)
         if not len(start) or not count:
             continue
+        letters = np.flatnonzero(_LETTER[chunk.data] & (chunk.data < 128))
+        plain[chunk.first:chunk.last] = np.diff(np.searchsorted(letters, chunk.offsets)) > 0
         scores = np.add.reduceat(model.triples[letter_triples(chunk.data)] * _LETTER[chunk.data][:, None], start, axis=0)
         script = np.maximum.reduceat(_SCRIPT[chunk.data], start)
         fits = model.scripts[script]
@@ -187,9 +190,9 @@ def label_texts(column: pa.Array, model: LanguageModel, penalty: float = SWITCH_
         if sum(len(h[0]) for h in held) * count > TOGETHER:
             search()
     search()
-    for i in np.flatnonzero(score > 0):
+    for i in np.flatnonzero((score > 0) & ~plain):
         # A text whose only "letters" are other characters beyond ASCII has no language.
-        if spans[i][-1]["end"] - spans[i][0]["start"] < 40 and not any(map(str.isalpha, column[int(i)].as_py())):
+        if not any(map(str.isalpha, column[int(i)].as_py())):
             found[i], score[i], spans[i] = count, 0.0, []
     return [pa.array(names[found], pa.string()), pa.array(score), spans]
 
