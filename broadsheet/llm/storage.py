@@ -23,3 +23,12 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = new_folder(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stored_in_buckets(df: DataFrame, purpose: str, key: str, buckets: int) -> DataFrame:
+    """Like :func:`stored`, dealt out by ``key``: later groupings and joins by it read the files without a shuffle."""
+    spark = df.sparkSession
+    path = new_folder(spark, purpose)
+    name = path.rsplit("/", 1)[1].replace("-", "_")
+    df.write.bucketBy(buckets, key).option("path", path).option("compression", "zstd").saveAsTable(name)
+    return spark.table(name)

@@ -128,6 +128,18 @@ def first_of_row(row: np.ndarray, rows: int) -> np.ndarray:
     return np.searchsorted(row, np.arange(rows + 1))
 
 
+def pack_numbers(numbers: np.ndarray, width: int = 4) -> bytes:
+    """The lowest bytes of all numbers, then the second lowest, up to ``width``: they compress well."""
+    return np.ascontiguousarray(numbers.astype("<u8")).view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def unpack_numbers(data: bytes, width: int = 4) -> np.ndarray:
+    """The numbers that :func:`pack_numbers` packed, as unsigned 64-bit integers."""
+    out = np.zeros((len(data) // width, 8), np.uint8)
+    out[:, :width] = np.frombuffer(data, np.uint8).reshape(width, -1).T
+    return out.view("<u8").ravel()
+
+
 def add_columns(docs: DataFrame, text: str, compute: Callable[[], Callable[[pa.Array], list]],
                 fields: list[tuple[str, str]], keep: list[str]) -> DataFrame:
     """``keep`` columns of ``docs`` with columns computed from its text column, batch by batch.
