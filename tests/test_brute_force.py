@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from broadsheet.operators.events import counted_events
@@ -109,3 +110,41 @@ def test_multi_touch_attribution_matches_brute_force(spark):
             convs.setdefault(a2, set()).add(eid)
     want = {a: (touches[a], len(convs[a]), round(credit[a], 9)) for a in credit}
     assert got == want
+
+
+@pytest.mark.parametrize("paired", [0, 2, 5, 100])
+def test_articles_of_shared_visits_match_counting_all_pairs(spark, paired):
+    from broadsheet.plans.visits import shared_visits
+    draw = random.Random(paired)
+    visits = {v: draw.sample([f"a{i:02}" for i in range(25)], draw.choice([1, 2, 3, 4, 9, 20])) for v in range(30)}
+    counts = {}
+    for read in visits.values():
+        for x in read:
+            for y in read:
+                if x != y:
+                    counts[x, y] = counts.get((x, y), 0) + 1
+    want = []
+    for x in {x for x, _ in counts}:
+        best = sorted((-n, b) for (a, b), n in counts.items() if a == x)[:4]
+        want += [(x, rank, b, -n) for rank, (n, b) in enumerate(best, 1)]
+    read = spark.createDataFrame([(v, a) for v, articles in visits.items() for a in articles], "visit long, article_id string")
+    assert sorted(tuple(r) for r in shared_visits(read, 4, paired).collect()) == sorted(want)
+
+
+def test_as_of_join_matches_looking_through_all_versions(spark):
+    from broadsheet.operators.asof import as_of_join
+    draw, start = random.Random(3), dt.datetime(2026, 1, 1)
+
+    def times(n):
+        return draw.sample([start + dt.timedelta(minutes=20 * i) for i in range(60)], n)
+
+    versions = [(key, ts, f"{key}{ts}") for key, n in (("a", 40), ("b", 3), ("c", 0)) for ts in times(n)] + [("b", None, "b0"), ("d", None, "d0")]
+    events = [(i, key, ts) for key in "abcde" for i, ts in enumerate(times(30))]
+    want = set()
+    for i, key, ts in events:
+        valid = [(t or dt.datetime.min, v) for k, t, v in versions if k == key and (t is None or t <= ts)]
+        want.add((i, key, ts, max(valid)[1] if valid else None))
+    got = as_of_join(spark.createDataFrame(events, "i long, key string, at timestamp"),
+                     spark.createDataFrame(versions, "key string, since timestamp, name string"), "key", "at", "since", ["name"])
+    rows = [tuple(r) for r in got.collect()]
+    assert len(rows) == len(events) and set(rows) == want

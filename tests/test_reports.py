@@ -7,6 +7,8 @@ from broadsheet.plans import changes as C
 from broadsheet.plans import quality as Q
 from broadsheet.plans import reading as R
 from broadsheet.plans import gold as G
+from broadsheet.plans import history as H
+from broadsheet.plans import visits as V
 from broadsheet.plans import silver as S
 from conftest import approx_equal_rows, duck, duck_rows, rows_of
 
@@ -44,6 +46,11 @@ CASES = [
     ("article_engagement_from_views", G.article_engagement_from_views, G.ARTICLE_ENGAGEMENT_FROM_VIEWS_SQL),
     ("publish_engagement_from_views", G.publish_engagement_from_views, G.ARTICLE_ENGAGEMENT_FROM_VIEWS_SQL),
     ("upsert_dim_articles", C.upsert_dim_articles, C.UPSERT_DIM_ARTICLES_SQL),
+    ("build_dim_articles_history", H.build_dim_articles_history, H.DIM_ARTICLES_HISTORY_SQL),
+    ("engagement_at_article_version", H.engagement_at_article_version, H.ENGAGEMENT_AT_ARTICLE_VERSION_SQL),
+    ("related_articles", V.related_articles, V.RELATED_ARTICLES_SQL),
+    ("reader_recommendations", V.reader_recommendations, V.READER_RECOMMENDATIONS_SQL),
+    ("reader_retention_cohorts", V.reader_retention_cohorts, V.READER_RETENTION_COHORTS_SQL),
     ("bronze_to_silver", S.bronze_to_silver, S.BRONZE_TO_SILVER_SQL),
 ]
 

@@ -117,6 +117,26 @@ def test_zorder_rewrite_keeps_rows_and_skips_files(spark, small_dir):
         assert touched <= files // 2, (col, touched)
 
 
+@pytest.mark.parametrize("partitions", ["4", "200"])
+def test_filters_on_either_key_of_the_engagement_table_read_few_files(spark, small_dir, partitions):
+    from broadsheet.plans import gold
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        out = gold.zorder_engagement_write(spark, small_dir, files=64)
+        rows = out.count()
+        assert rows == read_source(spark, small_dir, "page_views").count() and out.filter("dim_users_sk_id is null").count() > 0
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    # A file is read unless its least and greatest key show that it can't hold the value.
+    for key in ("dim_users_sk_id", "dim_articles_sk_id"):
+        limits = out.groupBy(F.input_file_name()).agg(F.min(key), F.max(key)).collect()
+        values = [r[0] for r in out.groupBy(key).count().filter(f"{key} is not null").orderBy("count", key).collect()]
+        middling = values[len(values) // 2]
+        read = sum(low is not None and low <= middling <= high for _, low, high in limits)
+        assert len(limits) == 64 and read < len(limits) / 4, (key, read)
+
+
 def test_incremental_kpis_equal_full_recompute_and_rerun_is_noop(spark, odd_dir):
     from broadsheet.plans import ad_analytics, incremental
     wh = Warehouse.fresh(spark, "test")
@@ -135,5 +155,5 @@ def test_job_run_twice_replaces_its_table_in_a_named_warehouse(spark, small_dir)
     wh = Warehouse.fresh(spark, "test")
     want = rows_of(gold.article_engagement_from_views(spark, small_dir))
     for _ in range(2):
-        assert rows_of(gold.zorder_view_engagement(spark, small_dir, wh=wh)) == want
+        assert rows_of(gold.zorder_engagement_write(spark, small_dir, wh=wh)) == want
         assert wh.table(spark, "gold", "fact_view_engagement_zordered").count() == len(want)
