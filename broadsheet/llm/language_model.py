@@ -11,7 +11,6 @@ the first word.
 from __future__ import annotations
 
 import os
-import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -35,9 +34,11 @@ ID_BITS = 48
 END = np.uint64(0x5EED5EED5EED)
 #: Tokens that a task gathers before it passes their triples on.
 MOST_GATHERED = 2_000_000
+#: Bytes of text for each share of the model; a task counts a share at a time.
+SHARE_BYTES = 8 << 20
 #: The arrays in the files of each kind.
-LAYOUT = {"triples": (np.uint32, np.uint16, np.uint8, np.int64), "pairs": (np.uint32, np.uint16, np.uint8, np.int64),
-          "contexts": (np.uint32, np.uint16, np.uint8, np.int64, np.int64),
+LAYOUT = {"triples": (np.uint32, np.uint32, np.uint8, np.int64), "pairs": (np.uint32, np.uint32, np.uint8, np.int64),
+          "contexts": (np.uint32, np.uint32, np.uint8, np.int64, np.int64),
           "firsts": (np.uint64, np.int64), "words": (np.uint64, np.int64)}
 
 
@@ -70,16 +71,19 @@ def write_arrays(folder: str, name: str, *arrays: np.ndarray) -> None:
 
 
 class ArrayFolder:
-    """Arrays of a folder mapped into memory; from a remote store, files are first copied to the task's own disk."""
+    """Arrays of a folder mapped into memory.
+
+    From a remote store, files are first copied to the task's own disk, into a folder that goes with this object.
+    """
 
     def __init__(self, folder: str):
         self.folder, self.local, self.open = folder, _local(folder), {}
-        self.own = None if self.local else tempfile.mkdtemp()
+        self.own = None if self.local else tempfile.TemporaryDirectory()
 
     def __call__(self, kind: str, share: int) -> list[np.ndarray]:
         name = f"{kind}-{share}"
         if name not in self.open:
-            path = f"{self.local or self.own}/{name}"
+            path = f"{self.local or self.own.name}/{name}"
             if self.own:
                 system, base = fs.FileSystem.from_uri(self.folder)
                 if system.get_file_info(f"{base}/{name}").type != fs.FileType.NotFound:
@@ -93,26 +97,21 @@ class ArrayFolder:
             self.open[name] = found
         return self.open[name]
 
-    def close(self) -> None:
-        self.open.clear()
-        if self.own:
-            shutil.rmtree(self.own)
-
 
 def key_arrays(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted 64-bit hashes as the starts of some eight hashes each with equal first bits, and the 16 bits after those.
+    """Sorted 64-bit hashes as the starts of some eight hashes each with equal first bits, and the 32 bits after those.
 
-    A hash that is not among them is taken for one of them about once in 10,000 times.
+    A hash that is not among them is taken for one of them about once in 500 million times.
     """
     bits = max(1, (len(key) // 8).bit_length())
     starts = np.searchsorted(key >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
-    return starts.astype(np.uint32), (key >> np.uint64(48 - bits)).astype(np.uint16)
+    return starts.astype(np.uint32), (key >> np.uint64(32 - bits)).astype(np.uint32)
 
 
 def find_keys(starts: np.ndarray, known: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The places of hashes in :func:`key_arrays`, and which are there."""
     bits = (len(starts) - 1).bit_length() - 1
-    top, low = (key >> np.uint64(64 - bits)).astype(np.int64), (key >> np.uint64(48 - bits)).astype(np.uint16)
+    top, low = (key >> np.uint64(64 - bits)).astype(np.int64), (key >> np.uint64(32 - bits)).astype(np.uint32)
     place, stop = starts[top].astype(np.int64), starts[top + 1].astype(np.int64)
     end, last = stop, len(known) - 1
     for _ in range(int((stop - place).max(initial=0)).bit_length()):
@@ -135,28 +134,28 @@ def read_counts(small: np.ndarray, large: np.ndarray, place: np.ndarray) -> np.n
     return n
 
 
-def _planes(numbers: np.ndarray, width: int) -> bytes:
-    """The lowest bytes of all numbers, then the second lowest, and so on: they compress well."""
-    return np.ascontiguousarray(numbers.astype("<u8")).view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+def _squeezed(numbers: np.ndarray, width: int) -> bytes:
+    """Numbers of up to ``width`` bytes, compressed, behind the length of what was compressed."""
+    data = words.pack_numbers(numbers, width)
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
 
 
-def _from_planes(data: bytes, width: int) -> np.ndarray:
-    out = np.zeros((len(data) // width, 8), np.uint8)
-    out[:, :width] = np.frombuffer(data, np.uint8).reshape(width, -1).T
-    return out.view("<u8").ravel()
+def _restored(data: bytes, width: int) -> np.ndarray:
+    return words.unpack_numbers(pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True), width)
 
 
 def _packed(share: np.ndarray, ids: list[np.ndarray], counts: list[np.ndarray]) -> tuple[list[int], list[bytes], list[bytes]]:
     """Numbers of words and counts by share: each share's words once, and references to them.
 
-    Rows are sorted by share and then by the first of ``ids``, whose references are kept as differences.
+    Rows are sorted by share and then by the first of ``ids``; what is sorted is kept as differences.
     """
     cuts = np.append(_runs(share), len(share))
     out: tuple = ([], [], [])
     for a, b in zip(cuts, cuts[1:]):
         known, codes = np.unique(np.concatenate([x[a:b] for x in ids]), return_inverse=True)
         codes[1:b - a] = np.diff(codes[:b - a])
-        for column, x in zip(out, (int(share[a]), _planes(known, 6), _planes(np.concatenate([codes, *(n[a:b] for n in counts)]), 4))):
+        for column, x in zip(out, (int(share[a]), _squeezed(np.diff(known, prepend=np.uint64(0)), 6),
+                                    _squeezed(np.concatenate([codes, *(n[a:b] for n in counts)]), 4))):
             column.append(x)
     return out
 
@@ -164,7 +163,7 @@ def _packed(share: np.ndarray, ids: list[np.ndarray], counts: list[np.ndarray])
 def _unpacked(group: pd.DataFrame, ids: int, counts: int) -> list[np.ndarray]:
     parts = []
     for known, numbers in zip(group["known"], group["numbers"]):
-        known, numbers = _from_planes(known, 6), _from_planes(numbers, 4).astype(np.int64).reshape(ids + counts, -1)
+        known, numbers = np.cumsum(_restored(known, 6), dtype=np.uint64), _restored(numbers, 4).astype(np.int64).reshape(ids + counts, -1)
         numbers[0] = np.cumsum(numbers[0])
         parts.append([*(known[x] for x in numbers[:ids]), *numbers[ids:]])
     return [np.concatenate(x) for x in zip(*parts)]
@@ -386,10 +385,10 @@ class Scorer:
 
 
 def train(docs: DataFrame, text: str = "text") -> tuple[str, int, Statistics]:
-    """Count the texts of ``docs`` into a new folder; there are at least as many shares as shuffle partitions."""
-    spark = docs.sparkSession
-    bits = max(4, int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length()
-    folder = new_folder(spark, "language-model")
+    """Count the texts of ``docs`` into a new folder; the number of shares follows from the size of all texts."""
+    size = docs.agg(F.sum(F.octet_length(F.col(text).cast("string")).cast("long"))).first()[0] or 0
+    bits = max(4, (size // SHARE_BYTES).bit_length())
+    folder = new_folder(docs.sparkSession, "language-model")
     return folder, bits, count(docs, folder, bits, text)
 
 

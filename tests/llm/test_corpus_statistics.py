@@ -64,9 +64,15 @@ def test_language_model_equals_a_plain_one(spark):
     model = language_model.train(docs)
     ask = ["a b zebra C", "", None, "h h h", texts[3], texts[3]]
     got = language_model.add_log_probability(spark.createDataFrame(list(enumerate(ask)), "doc_id long, text string"), model, ["doc_id"])
+    tokens = Counter(w for t in texts for w in [*t.split(), "</s>"])
+    total = sum(tokens.values())
+    assert model[2].tokens == total
     for r in got.collect():
         text = (ask[r.doc_id] or "").lower().split()
         assert r.score == pytest.approx(plain_kneser_ney([t.split() for t in texts], text)) and r.n_tokens == len(text) + 1
+        seen = [tokens[w] for w in [*text, "</s>"]]
+        assert r.n_known == sum(n > 0 for n in seen)
+        assert r.base_score == pytest.approx(sum(math.log10((n + 0.1) / (total + 0.1 * (len(tokens) + 1))) for n in seen))
 
 
 def test_language_model_probabilities_add_up(spark):
@@ -92,8 +98,8 @@ def test_large_counts_and_hashes_are_found_again():
     key = np.unique(np.random.default_rng(4).integers(0, 1 << 63, 5000, dtype=np.uint64) * np.uint64(2))
     n = np.arange(len(key)) % 700
     place, there = language_model.find_keys(*language_model.key_arrays(key), key)
-    assert there.all() and (language_model.read_counts(*language_model.count_arrays(n), place) == n).mean() > 0.999
-    assert language_model.find_keys(*language_model.key_arrays(key), key + np.uint64(1 << 40))[1].mean() < 0.01
+    assert there.all() and (language_model.read_counts(*language_model.count_arrays(n), place) == n).all()
+    assert not language_model.find_keys(*language_model.key_arrays(key), key + np.uint64(1 << 40))[1].any()
 
 
 def test_language_model_without_training_text(spark):
