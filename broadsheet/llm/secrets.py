@@ -85,19 +85,20 @@ def highest_entropy(string: Column, window: int = WINDOW) -> Column:
     width = F.least(F.length(string), F.lit(window))
     head = F.substring(string, 1, window)
     total = F.aggregate(F.array_distinct(F.split(head, "")), F.lit(0.0), lambda s, c: s + part(count(head, c)))
-    moves = F.when(F.length(string) > window, F.sequence(F.lit(1), F.length(string) - window)).otherwise(
-        F.array().cast("array<int>"))
+    # The string is cut into characters once; the window moves along with the sum.
+    entering = F.slice(F.split(string, ""), F.lit(window + 1), F.greatest(F.length(string) - window, F.lit(0)))
 
-    def move(state: Column, i: Column) -> Column:
-        within = F.substr(string, i, F.lit(window))
-        leaves, enters = F.substr(string, i, F.lit(1)), F.substr(string, i + window, F.lit(1))
+    def move(state: Column, enters: Column) -> Column:
+        within = state["within"]
+        leaves = F.substring(within, 1, 1)
         n, m = count(within, leaves), count(within, enters)
         now = F.when(leaves == enters, state["sum"]).otherwise(
             state["sum"] - part(n) + part(n - 1) - part(m) + part(m + 1))
-        return F.struct(now.alias("sum"), F.least(state["least"], now).alias("least"))
+        return F.struct(now.alias("sum"), F.least(state["least"], now).alias("least"),
+                        F.concat(F.substring(within, 2, window), enters).alias("within"))
 
-    least = F.aggregate(moves, F.struct(total.alias("sum"), total.alias("least")), move, lambda s: s["least"])
-    return F.log2(width) - least / width
+    start = F.struct(total.alias("sum"), total.alias("least"), head.alias("within"))
+    return F.log2(width) - F.aggregate(entering, start, move, lambda s: s["least"]) / width
 
 
 def is_high_entropy(string: Column, allowed: tuple[str, ...] = ALLOWED) -> Column:
@@ -142,9 +143,11 @@ def find_secrets(docs: DataFrame, text: str = "text", allowed: tuple[str, ...] =
 
 
 def mask_secrets(docs: DataFrame, text: str = "text", mask: str = "[secret]") -> DataFrame:
-    """``docs`` with every secret in its text replaced by ``mask``; overlapping spans become one mask."""
-    columns = docs.columns
-    found = find_secrets(docs.select("*", F.col(text).alias("__text")), "__text")
+    """``docs`` with every secret in its text replaced by ``mask``; overlapping spans become one mask.
+
+    Null and empty texts and all other columns, whatever their names, stay as they are.
+    """
+    found = find_secrets(docs.select(F.struct("*").alias("__row"), F.col(text).alias("__text")), "__text")
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
     def step(state: Column, s: Column) -> Column:
@@ -155,10 +158,7 @@ def mask_secrets(docs: DataFrame, text: str = "text", mask: str = "[secret]") ->
 
     clean = F.aggregate("spans", start, step, lambda s: F.concat(s["out"], F.substr(F.col("__text"), s["at"] + 1)))
     masked = F.when(F.size("spans") > 0, clean).otherwise(F.col("__text"))
-    restored = [masked.alias(c) if c == text else F.col(f"`{c}`") for c in columns]
-    if {"spans", "base_spans"} & set(columns):
-        raise ValueError("rename the columns spans and base_spans first")
-    return found.select(*restored)
+    return found.select(*(masked.alias(c) if c == text else F.col(f"__row.`{c}`") for c in docs.columns))
 
 
 def spans_text(spans: Column) -> Column:
