@@ -3,6 +3,11 @@ benchmark passages, mask secrets, and mix the sources.
 
 Each stage takes the session, the documents its predecessor kept and the folder of raw
 tables. :func:`run` writes every stage's result to the shared folder and reads it again.
+
+Stages keep all columns of the documents, also those with names that an operator adds. Null
+and empty texts pass each stage unless the quality classifier rejects them. Of rows with equal
+texts the one with the smallest id stays; rows that repeat an id share its fate. An empty table
+stays empty.
 """
 
 from __future__ import annotations
@@ -15,24 +20,30 @@ from broadsheet.llm.storage import stored
 from broadsheet.sources.tables import read_source
 
 
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """``document``, a row with all its columns, and its text: operators can add columns of any name beside them."""
+    return docs.select(F.struct("*").alias("document"), "text")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     labels = read_source(spark, tables_dir, "labels").withColumn("held_out", quality.held_out())
-    scored = quality.add_score(docs, quality.learn(docs, labels), docs.columns)
-    return scored.filter(F.col("score") >= quality.ACCEPT).select(*docs.columns)
+    model = quality.learn(docs.select("doc_id", "text"), labels)
+    scored = quality.add_score(whole_rows(docs), model, ["document"])
+    return scored.filter(F.col("score") >= quality.ACCEPT).select("document.*")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of each group of equal or similar texts, the document with the smallest id."""
-    groups = similar_texts.similar_groups(docs)
+    groups = similar_texts.similar_groups(docs.select("doc_id", "text"))
     return docs.join(groups.filter("id <> component").select(F.col("id").alias("doc_id")), "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that don't largely consist of benchmark passages."""
-    found = decontaminate.find_passages(docs, read_source(spark, tables_dir, "benchmark"), docs.columns)
+    found = decontaminate.find_passages(whole_rows(docs), read_source(spark, tables_dir, "benchmark"), ["document"])
     bad = decontaminate.is_contaminated(decontaminate.hit_words(F.col("hits")), F.col("n_words"))
-    return found.filter(~bad).select(*docs.columns)
+    return found.filter(~bad).select("document.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
