@@ -1,9 +1,11 @@
 """An interpolated modified Kneser-Ney model of word triples, and the probability of texts under it.
 
-Spark counts the triples and shares them out by their first two words; how many words stand
-before each pair is then counted by the pair's first word, and how many before each word by
-that word. Every task writes its share as arrays sorted by hash to the shared folder; the tasks
-that score texts map these files into memory and look up many triples at once. Texts are
+Spark first numbers the words, so that frequent ones have short numbers and triples of them
+pack closely at every size of the corpus. It then counts the triples and shares them out by
+their first two words; how many words stand before each pair is then counted by the pair's
+first word, and how many before each word by that word. Every task writes its share as arrays
+sorted by hash to the shared folder; the tasks that count and score texts map these files into
+memory and look up many words or triples at once. Texts are
 sequences of words, lower-cased from A to Z, and one end token, which also stands twice before
 the first word.
 """
@@ -13,7 +15,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -28,16 +30,18 @@ from broadsheet.llm.quality import held_out
 from broadsheet.llm.storage import new_folder
 from broadsheet.sources.tables import read_source
 
-#: Words are known by this many bits of their hash; the highest choose the share of the model.
+#: Words are told apart by this many bits of their hash, and their ids have as many; the highest choose the share of the model.
 ID_BITS = 48
-#: The end token's number.
+#: A word's id is its number times this, modulo 2**48: that spreads neighbouring numbers over the shares.
+SPREAD = 0x9E3779B97F4B
+#: The end token's hash.
 END = np.uint64(0x5EED5EED5EED)
 #: Tokens that a task gathers before it passes their triples on.
 MOST_GATHERED = 2_000_000
 #: Bytes of text for each share of the model; a task counts a share at a time.
 SHARE_BYTES = 8 << 20
 #: The arrays in the files of each kind.
-LAYOUT = {"triples": (np.uint32, np.uint32, np.uint8, np.int64), "pairs": (np.uint32, np.uint32, np.uint8, np.int64),
+LAYOUT = {"ids": (np.uint64, np.int64), "triples": (np.uint32, np.uint32, np.uint8, np.int64), "pairs": (np.uint32, np.uint32, np.uint8, np.int64),
           "contexts": (np.uint32, np.uint32, np.uint8, np.int64, np.int64),
           "firsts": (np.uint64, np.int64), "words": (np.uint64, np.int64)}
 
@@ -134,55 +138,53 @@ def read_counts(small: np.ndarray, large: np.ndarray, place: np.ndarray) -> np.n
     return n
 
 
-def _squeezed(numbers: np.ndarray, width: int) -> bytes:
-    """Numbers of up to ``width`` bytes, compressed, behind the length of what was compressed."""
-    data = words.pack_numbers(numbers, width)
-    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+def _ids(numbers: np.ndarray) -> np.ndarray:
+    return numbers * np.uint64(SPREAD) & np.uint64((1 << ID_BITS) - 1)
 
 
-def _restored(data: bytes, width: int) -> np.ndarray:
-    return words.unpack_numbers(pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True), width)
+def _numbers(ids: np.ndarray) -> np.ndarray:
+    """The numbers that :func:`_ids` made ids of."""
+    return ids * np.uint64(pow(SPREAD, -1, 1 << ID_BITS)) & np.uint64((1 << ID_BITS) - 1)
 
 
-def _packed(share: np.ndarray, ids: list[np.ndarray], counts: list[np.ndarray]) -> tuple[list[int], list[bytes], list[bytes]]:
-    """Numbers of words and counts by share: each share's words once, and references to them.
-
-    Rows are sorted by share and then by the first of ``ids``; what is sorted is kept as differences.
-    """
+def _packed(bits: int, share: np.ndarray, *columns: np.ndarray) -> dict[str, list]:
+    """Columns of numbers by share, compressed; rows are put in the order of the first column, which is kept as differences."""
+    columns = [x.astype(np.uint64) for x in columns]
+    order = np.argsort(share.astype(np.uint64) << np.uint64(64 - bits) | columns[0])
+    share, columns = share[order], [x[order] for x in columns]
     cuts = np.append(_runs(share), len(share))
-    out: tuple = ([], [], [])
+    out: dict[str, list] = {"share": share[cuts[:-1]].astype(np.int32).tolist(), "numbers": []}
     for a, b in zip(cuts, cuts[1:]):
-        known, codes = np.unique(np.concatenate([x[a:b] for x in ids]), return_inverse=True)
-        codes[1:b - a] = np.diff(codes[:b - a])
-        for column, x in zip(out, (int(share[a]), _squeezed(np.diff(known, prepend=np.uint64(0)), 6),
-                                    _squeezed(np.concatenate([codes, *(n[a:b] for n in counts)]), 4))):
-            column.append(x)
+        data = words.pack_numbers(np.concatenate([np.diff(columns[0][a:b], prepend=np.uint64(0)), *(x[a:b] for x in columns[1:])]), 6)
+        out["numbers"].append(len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True))
     return out
 
 
-def _unpacked(group: pd.DataFrame, ids: int, counts: int) -> list[np.ndarray]:
+def _unpacked(group: pd.DataFrame, width: int) -> list[np.ndarray]:
+    """The ``width`` columns of a share."""
     parts = []
-    for known, numbers in zip(group["known"], group["numbers"]):
-        known, numbers = np.cumsum(_restored(known, 6), dtype=np.uint64), _restored(numbers, 4).astype(np.int64).reshape(ids + counts, -1)
-        numbers[0] = np.cumsum(numbers[0])
-        parts.append([*(known[x] for x in numbers[:ids]), *numbers[ids:]])
-    return [np.concatenate(x) for x in zip(*parts)]
+    for data in group["numbers"]:
+        data = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+        parts.append(words.unpack_numbers(data, 6).reshape(width, -1))
+        parts[-1][0] = np.cumsum(parts[-1][0])
+    return list(np.concatenate(parts, axis=1))
 
 
 def pair_key(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return words.mix(first * np.uint64(0x9E3779B97F4A7C15) + second)
 
 
-def token_triples(chunk: words.Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Each token of the chunk's texts after the two before it, and the row it is in."""
+def token_triples(chunk: words.Chunk, ids_of: Callable[[np.ndarray], np.ndarray]) -> tuple[np.ndarray, ...]:
+    """The ids of each token of the chunk's texts and of the two before it (first, second to last, last), and the row it is in."""
     found = words.hash_words(chunk)
-    ids = found.hash >> np.uint64(64 - ID_BITS)
+    ids = ids_of(np.append(found.hash >> np.uint64(64 - ID_BITS), END))
+    ids, end = ids[:-1], ids[-1]
     rows = chunk.last - chunk.first
     edges = words.first_of_row(found.row, rows)
-    first = np.insert(ids, edges[:-1], END)
-    before = np.concatenate([[END], first[:-1]])
-    before[edges[:-1] + np.arange(rows)] = END
-    return before, first, np.insert(ids, edges[1:], END), np.insert(found.row, edges[1:], np.arange(rows))
+    first = np.insert(ids, edges[:-1], end)
+    before = np.concatenate([[end], first[:-1]])
+    before[edges[:-1] + np.arange(rows)] = end
+    return before, first, np.insert(ids, edges[1:], end), np.insert(found.row, edges[1:], np.arange(rows))
 
 
 def _gathered(key: np.ndarray, values: list[np.ndarray], counts: list[np.ndarray]) -> list[np.ndarray]:
@@ -217,28 +219,23 @@ def _discounts(n: np.ndarray) -> np.ndarray:
     return np.clip(found, [0, 0.05, 0.05, 0.05], [0, 0.95, 1.95, 2.95])
 
 
-def count(docs: DataFrame, folder: str, bits: int, text: str = "text") -> Statistics:
-    """Count the texts of ``docs`` and write the model's arrays, in 2**``bits`` shares, to ``folder``."""
-    of_hash, of_word = np.uint64(64 - bits), np.uint64(ID_BITS - bits)
+PACKED = "share int, numbers binary"
 
+
+def _gather(docs: DataFrame, text: str, arrays_of: Callable[[], Callable[[words.Chunk], tuple]], pack: Callable[..., dict]) -> DataFrame:
+    """Packed rows of what ``arrays_of`` finds in the texts, some million tokens at a time."""
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple] = []
+        find, held, size = arrays_of(), [], 0
 
         def passed_on() -> pa.RecordBatch:
-            before, first, second = (np.concatenate(x) for x in zip(*held))
+            rows = pack(*(np.concatenate(x) for x in zip(*held)))
             held.clear()
-            _, before, first, second, n = _gathered(pair_key(pair_key(before, first), second), [before, first, second],
-                                                    [np.ones(len(first), np.int64)])
-            share = pair_key(before, first) >> of_hash
-            order = np.argsort(share << np.uint64(ID_BITS) | first)
-            rows = _packed(share[order], [first[order], before[order], second[order]], [n[order]])
-            return pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(rows, (pa.int32(), pa.binary(), pa.binary()))],
-                                              ["share", "known", "numbers"])
-
-        size = 0
+            return pa.RecordBatch.from_arrays([pa.array(rows["share"], pa.int32()), pa.array(rows["numbers"], pa.binary())],
+                                              ["share", "numbers"])
+
         for batch in batches:
             for chunk in words.chunks(batch.column(0)):
-                held.append(token_triples(chunk)[:3])
+                held.append(find(chunk))
                 size += len(held[-1][0])
                 if size > MOST_GATHERED:
                     yield passed_on()
@@ -246,19 +243,61 @@ def count(docs: DataFrame, folder: str, bits: int, text: str = "text") -> Statis
         if held:
             yield passed_on()
 
+    return docs.select(F.col(text).cast("string").alias("text")).mapInArrow(gather, PACKED)
+
+
+def number_words(docs: DataFrame, folder: str, bits: int, text: str = "text") -> None:
+    """Number the words of ``docs``, in each share the most frequent first, and write their ids to ``folder``."""
+    def tokens(chunk: words.Chunk) -> tuple:
+        ends = np.full(chunk.last - chunk.first, END)
+        return np.concatenate([words.hash_words(chunk).hash >> np.uint64(64 - ID_BITS), ends]),
+
+    def pack(hashed: np.ndarray) -> dict:
+        hashed, n = np.unique(hashed, return_counts=True)
+        return _packed(bits, hashed >> np.uint64(ID_BITS - bits), hashed, n)
+
+    def write_ids(group: pd.DataFrame) -> pd.DataFrame:
+        share = int(group["share"].iloc[0])
+        hashed, n = _unpacked(group, 2)
+        hashed, n = _gathered(hashed, [], [n])
+        place = np.empty(len(n), np.uint64)
+        place[np.argsort(-n.astype(np.int64), kind="stable")] = np.arange(1, len(n) + 1)
+        write_arrays(folder, f"ids-{share}", hashed, _ids(place << np.uint64(bits) | np.uint64(share)).astype(np.int64))
+        return pd.DataFrame({"words": [len(n)]})
+
+    _gather(docs, text, lambda: tokens, pack).groupBy("share").applyInPandas(write_ids, "words long").agg(F.sum("words")).collect()
+
+
+def count(docs: DataFrame, folder: str, bits: int, text: str = "text") -> Statistics:
+    """Count the texts of ``docs``, whose words are numbered, and write the model's arrays, in 2**``bits`` shares, to ``folder``."""
+    of_hash, of_word = np.uint64(64 - bits), np.uint64(ID_BITS - bits)
+
+    def triples_of() -> Callable[[words.Chunk], tuple]:
+        ids_of = WordTable(folder, bits).ids
+        return lambda chunk: token_triples(chunk, ids_of)[:3]
+
+    def pack(before: np.ndarray, first: np.ndarray, second: np.ndarray) -> dict:
+        _, before, first, second, n = _gathered(pair_key(pair_key(before, first), second), [before, first, second],
+                                                [np.ones(len(first), np.int64)])
+        return _packed(bits, pair_key(before, first) >> of_hash, *map(_numbers, (first, before, second)), n)
+
     def rows_of(share: np.ndarray, ids: list[np.ndarray], counts: list[np.ndarray], totals: list[float]) -> pd.DataFrame:
         """Packed rows for the next step; the totals of the share travel with the first."""
-        out = pd.DataFrame(dict(zip(("share", "known", "numbers"), _packed(share, ids, counts))))
+        out = pd.DataFrame(_packed(bits, share, *map(_numbers, ids), *counts))
         out["totals"] = [totals if k == 0 else None for k in range(len(out))]
         return out
 
+    def columns_of(group: pd.DataFrame, ids: int, counts: int) -> list[np.ndarray]:
+        found = _unpacked(group, ids + counts)
+        return [*map(_ids, found[:ids]), *(x.astype(np.int64) for x in found[ids:])]
+
     def totals_of(group: pd.DataFrame, size: int) -> np.ndarray:
         return sum((np.array(x) for x in group["totals"] if x is not None), np.zeros(size))
 
     def write_triples(group: pd.DataFrame) -> pd.DataFrame:
         """Write one share of the triples and the statistics of their first two words; return how many words precede each pair."""
         share = int(group["share"].iloc[0])
-        first, before, second, n = _unpacked(group, 3, 1)
+        first, before, second, n = columns_of(group, 3, 1)
         context = pair_key(before, first)
         key, context, first, second, n = _gathered(pair_key(context, second), [context, first, second], [n])
         write_arrays(folder, f"triples-{share}", *key_arrays(key), *count_arrays(n))
@@ -274,14 +313,12 @@ def count(docs: DataFrame, folder: str, bits: int, text: str = "text") -> Statis
         write_arrays(folder, f"contexts-{share}", *key_arrays(context[order][runs] << np.uint64(bits)),
                      *count_arrays(rank[which]), totals[at[ranked]])
         _, first, second, before, tokens = _gathered(pair_key(first, second), [first, second], [np.ones(len(n), np.int64), n])
-        order = np.argsort(first)
-        first = first[order]
-        return rows_of(first >> of_word, [first, second[order]], [before[order], tokens[order]], _how_many(n))
+        return rows_of(first >> of_word, [first, second], [before, tokens], _how_many(n))
 
     def write_pairs(group: pd.DataFrame) -> pd.DataFrame:
         """Write how many words precede each pair of a share, and the statistics of its first words; return how many precede each second."""
         share = int(group["share"].iloc[0])
-        first, second, n, tokens = _unpacked(group, 2, 2)
+        first, second, n, tokens = columns_of(group, 2, 2)
         key, first, second, n, tokens = _gathered(pair_key(first, second), [first, second], [n, tokens])
         write_arrays(folder, f"pairs-{share}", *key_arrays(key), *count_arrays(n))
         order = np.argsort(first)
@@ -294,15 +331,14 @@ def count(docs: DataFrame, folder: str, bits: int, text: str = "text") -> Statis
 
     def write_words(group: pd.DataFrame) -> pd.DataFrame:
         """Write the number of distinct words before each word of a share; return the totals of all that came."""
-        second, before = _unpacked(group, 1, 1)
+        second, before = columns_of(group, 1, 1)
         second, before = _gathered(second, [], [before])
         write_arrays(folder, f"words-{int(group['share'].iloc[0])}", second, before)
         return pd.DataFrame({"totals": [[*totals_of(group, 11), *_how_many(before), float(np.sum(before > 2))]]})
 
-    packed = "share int, known binary, numbers binary"
-    triples = docs.select(F.col(text).cast("string").alias("text")).mapInArrow(gather, packed)
-    pairs = triples.groupBy("share").applyInPandas(write_triples, f"{packed}, totals array<double>")
-    seconds = pairs.groupBy("share").applyInPandas(write_pairs, f"{packed}, totals array<double>")
+    triples = _gather(docs, text, triples_of, pack)
+    pairs = triples.groupBy("share").applyInPandas(write_triples, f"{PACKED}, totals array<double>")
+    seconds = pairs.groupBy("share").applyInPandas(write_pairs, f"{PACKED}, totals array<double>")
     found = seconds.groupBy("share").applyInPandas(write_words, "totals array<double>").collect()
     total = sum((np.array(r[0]) for r in found), np.zeros(16))
     word = _discounts(total[11:15])
@@ -318,11 +354,11 @@ def _discounted(n: np.ndarray, totals: np.ndarray, discounts: np.ndarray, shorte
     return (n - discounts[np.minimum(n, 3)]) / after + left * shorter
 
 
-class Scorer:
-    """Log10 probabilities of texts under a counted model."""
+class WordTable:
+    """What the model's folder holds of single words."""
 
-    def __init__(self, folder: str, bits: int, statistics: Statistics):
-        self.arrays, self.bits, self.s = ArrayFolder(folder), bits, statistics
+    def __init__(self, folder: str, bits: int):
+        self.arrays, self.bits = ArrayFolder(folder), bits
 
     def _by_share(self, kind: str, share: np.ndarray, key: np.ndarray) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
         """For each share that has any: the positions asked, in the order of their keys, and its arrays."""
@@ -342,6 +378,19 @@ class Scorer:
             out[at[there]] = numbers.reshape(-1, width)[place[there]]
         return out
 
+    def ids(self, hashed: np.ndarray) -> np.ndarray:
+        """The id of each word by its hash; 0 for words that no counted text has."""
+        known, which = np.unique(hashed, return_inverse=True)
+        return self._words("ids", known, 1)[:, 0].astype(np.uint64)[which]
+
+
+class Scorer(WordTable):
+    """Log10 probabilities of texts under a counted model."""
+
+    def __init__(self, folder: str, bits: int, statistics: Statistics):
+        super().__init__(folder, bits)
+        self.s = statistics
+
     def _counts(self, kind: str, share: np.ndarray, key: np.ndarray) -> np.ndarray:
         n = np.zeros(len(key), np.int64)
         for at, (starts, known, small, large) in self._by_share(kind, share, key):
@@ -375,7 +424,7 @@ class Scorer:
     def __call__(self, column: pa.Array) -> list:
         s, out = self.s, np.zeros((4, len(column)))
         for chunk in words.chunks(column):
-            before, first, second, row = token_triples(chunk)
+            before, first, second, row = token_triples(chunk, self.ids)
             seen, p = self.tokens(before, first, second)
             base = np.log10((seen + 0.1) / (s.tokens + 0.1 * (s.distinct + 1)))
             rows = chunk.last - chunk.first
@@ -389,6 +438,7 @@ def train(docs: DataFrame, text: str = "text") -> tuple[str, int, Statistics]:
     size = docs.agg(F.sum(F.octet_length(F.col(text).cast("string")).cast("long"))).first()[0] or 0
     bits = max(4, (size // SHARE_BYTES).bit_length())
     folder = new_folder(docs.sparkSession, "language-model")
+    number_words(docs, folder, bits, text)
     return folder, bits, count(docs, folder, bits, text)
 
 

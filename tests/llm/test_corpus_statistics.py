@@ -81,6 +81,7 @@ def test_language_model_probabilities_add_up(spark):
     score = language_model.Scorer(*model)
     ids = [language_model.END, *(w >> np.uint64(16) for w in language_model.words.hash_words(next(
         language_model.words.chunks(language_model.pa.array(["a b c unseen"])))).hash)]
+    ids = score.ids(np.array(ids, np.uint64))
     for before in ids:
         for first in ids:
             _, p = score.tokens(*(np.array([x] * 5, np.uint64) for x in (before, first)), np.array(ids, np.uint64))
