@@ -41,9 +41,9 @@ MOST_GATHERED = 2_000_000
 #: Bytes of text for each share of the model; a task counts a share at a time.
 SHARE_BYTES = 8 << 20
 #: The arrays in the files of each kind.
-LAYOUT = {"ids": (np.uint64, np.int64), "triples": (np.uint32, np.uint32, np.uint8, np.int64), "pairs": (np.uint32, np.uint32, np.uint8, np.int64),
+LAYOUT = {"ids": (np.uint64, np.uint32), "triples": (np.uint32, np.uint32, np.uint8, np.int64), "pairs": (np.uint32, np.uint32, np.uint8, np.int64),
           "contexts": (np.uint32, np.uint32, np.uint8, np.int64, np.int64),
-          "firsts": (np.uint64, np.int64), "words": (np.uint64, np.int64)}
+          "firsts": (np.uint64, np.uint32, np.int64), "words": (np.uint64, np.uint32, np.int64)}
 
 
 class Statistics(NamedTuple):
@@ -131,6 +131,18 @@ def count_arrays(n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.minimum(n, 255).astype(np.uint8), np.column_stack([large, n[large]]).astype(np.int64)
 
 
+def distinct_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each row among the distinct ones, and those, the most common first: few statistics differ."""
+    key = np.zeros(len(rows), np.uint64)
+    for column in rows.T.astype(np.uint64):
+        key = pair_key(key, column)
+    _, at, which, often = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
+    ranked = np.argsort(-often)
+    rank = np.empty(len(ranked), np.int64)
+    rank[ranked] = np.arange(len(ranked))
+    return rank[which], rows[at[ranked]]
+
+
 def read_counts(small: np.ndarray, large: np.ndarray, place: np.ndarray) -> np.ndarray:
     n, large = small[place].astype(np.int64), large.reshape(-1, 2)
     at = np.flatnonzero(n == 255)
@@ -248,21 +260,23 @@ def _gather(docs: DataFrame, text: str, arrays_of: Callable[[], Callable[[words.
 
 def number_words(docs: DataFrame, folder: str, bits: int, text: str = "text") -> None:
     """Number the words of ``docs``, in each share the most frequent first, and write their ids to ``folder``."""
+    rest = np.uint64(ID_BITS - bits)
+
     def tokens(chunk: words.Chunk) -> tuple:
-        ends = np.full(chunk.last - chunk.first, END)
-        return np.concatenate([words.hash_words(chunk).hash >> np.uint64(64 - ID_BITS), ends]),
+        hashed, n = np.unique(words.hash_words(chunk).hash >> np.uint64(64 - ID_BITS), return_counts=True)
+        return np.append(hashed, END), np.append(n, chunk.last - chunk.first)
 
-    def pack(hashed: np.ndarray) -> dict:
-        hashed, n = np.unique(hashed, return_counts=True)
-        return _packed(bits, hashed >> np.uint64(ID_BITS - bits), hashed, n)
+    def pack(hashed: np.ndarray, n: np.ndarray) -> dict:
+        hashed, n = _gathered(hashed, [], [n])
+        return _packed(bits, hashed >> rest, hashed & (np.uint64(1) << rest) - np.uint64(1), n)
 
     def write_ids(group: pd.DataFrame) -> pd.DataFrame:
         share = int(group["share"].iloc[0])
         hashed, n = _unpacked(group, 2)
         hashed, n = _gathered(hashed, [], [n])
-        place = np.empty(len(n), np.uint64)
-        place[np.argsort(-n.astype(np.int64), kind="stable")] = np.arange(1, len(n) + 1)
-        write_arrays(folder, f"ids-{share}", hashed, _ids(place << np.uint64(bits) | np.uint64(share)).astype(np.int64))
+        rank = np.empty(len(n), np.uint32)
+        rank[np.argsort(-n.astype(np.int64), kind="stable")] = np.arange(1, len(n) + 1)
+        write_arrays(folder, f"ids-{share}", np.uint64(share) << rest | hashed, rank)
         return pd.DataFrame({"words": [len(n)]})
 
     _gather(docs, text, lambda: tokens, pack).groupBy("share").applyInPandas(write_ids, "words long").agg(F.sum("words")).collect()
@@ -304,14 +318,8 @@ def count(docs: DataFrame, folder: str, bits: int, text: str = "text") -> Statis
         order = np.argsort(context)
         runs = _runs(context[order])
         totals = _by_run(n[order], runs)
-        # Few statistics differ: each is written once, the most common first, with its number for each context.
-        one, two = pair_key(*totals.T.astype(np.uint64)[:2]), pair_key(*totals.T.astype(np.uint64)[2:])
-        _, at, which, often = np.unique(pair_key(one, two), return_index=True, return_inverse=True, return_counts=True)
-        ranked = np.argsort(-often)
-        rank = np.empty(len(ranked), np.int64)
-        rank[ranked] = np.arange(len(ranked))
-        write_arrays(folder, f"contexts-{share}", *key_arrays(context[order][runs] << np.uint64(bits)),
-                     *count_arrays(rank[which]), totals[at[ranked]])
+        which, totals = distinct_rows(totals)
+        write_arrays(folder, f"contexts-{share}", *key_arrays(context[order][runs] << np.uint64(bits)), *count_arrays(which), totals)
         _, first, second, before, tokens = _gathered(pair_key(first, second), [first, second], [np.ones(len(n), np.int64), n])
         return rows_of(first >> of_word, [first, second], [before, tokens], _how_many(n))
 
@@ -323,8 +331,8 @@ def count(docs: DataFrame, folder: str, bits: int, text: str = "text") -> Statis
         write_arrays(folder, f"pairs-{share}", *key_arrays(key), *count_arrays(n))
         order = np.argsort(first)
         runs = _runs(first[order])
-        write_arrays(folder, f"firsts-{share}", first[order][runs],
-                     np.column_stack([np.add.reduceat(tokens[order], runs), _by_run(n[order], runs)]))
+        which, totals = distinct_rows(np.column_stack([np.add.reduceat(tokens[order], runs), _by_run(n[order], runs)]))
+        write_arrays(folder, f"firsts-{share}", first[order][runs], which.astype(np.uint32), totals)
         second, before = np.unique(second, return_counts=True)
         return rows_of(second >> of_word, [second], [before],
                        [*totals_of(group, 4), float(tokens.sum()), float(len(runs)), float(len(n)), *_how_many(n)])
@@ -333,7 +341,8 @@ def count(docs: DataFrame, folder: str, bits: int, text: str = "text") -> Statis
         """Write the number of distinct words before each word of a share; return the totals of all that came."""
         second, before = columns_of(group, 1, 1)
         second, before = _gathered(second, [], [before])
-        write_arrays(folder, f"words-{int(group['share'].iloc[0])}", second, before)
+        which, distinct = distinct_rows(before[:, None])
+        write_arrays(folder, f"words-{int(group['share'].iloc[0])}", second, which.astype(np.uint32), distinct)
         return pd.DataFrame({"totals": [[*totals_of(group, 11), *_how_many(before), float(np.sum(before > 2))]]})
 
     triples = _gather(docs, text, triples_of, pack)
@@ -369,19 +378,27 @@ class WordTable:
             if len(arrays[0]):
                 yield order[a:b], arrays
 
-    def _words(self, kind: str, ids: np.ndarray, width: int) -> np.ndarray:
+    def _find(self, kind: str, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
+        """For each share that has any of these words: their positions, their places in its arrays, and those after the first."""
+        for at, (known, *arrays) in self._by_share(kind, wanted >> np.uint64(ID_BITS - self.bits), wanted << np.uint64(64 - ID_BITS)):
+            place = np.minimum(np.searchsorted(known, wanted[at]), len(known) - 1)
+            there = known[place] == wanted[at]
+            yield at[there], place[there], arrays
+
+    def statistics(self, kind: str, ids: np.ndarray, width: int) -> np.ndarray:
         """The numbers kept for each word; zeros for unknown ones."""
         out = np.zeros((len(ids), width), np.int64)
-        for at, (known, numbers) in self._by_share(kind, ids >> np.uint64(ID_BITS - self.bits), ids << np.uint64(64 - ID_BITS)):
-            place = np.minimum(np.searchsorted(known, ids[at]), len(known) - 1)
-            there = known[place] == ids[at]
-            out[at[there]] = numbers.reshape(-1, width)[place[there]]
+        for at, place, (which, totals) in self._find(kind, ids):
+            out[at] = totals.reshape(-1, width)[which[place]]
         return out
 
     def ids(self, hashed: np.ndarray) -> np.ndarray:
         """The id of each word by its hash; 0 for words that no counted text has."""
         known, which = np.unique(hashed, return_inverse=True)
-        return self._words("ids", known, 1)[:, 0].astype(np.uint64)[which]
+        numbers = np.zeros(len(known), np.uint64)
+        for at, place, (rank,) in self._find("ids", known):
+            numbers[at] = rank[place].astype(np.uint64) << np.uint64(self.bits) | known[at] >> np.uint64(ID_BITS - self.bits)
+        return _ids(numbers)[which]
 
 
 class Scorer(WordTable):
@@ -411,7 +428,7 @@ class Scorer(WordTable):
         s = self.s
         known, which = np.unique(np.concatenate([first, second]), return_inverse=True)
         one, two = which[:len(first)], which[len(first):]
-        totals, preceding = self._words("firsts", known, 5), self._words("words", known, 1)[:, 0]
+        totals, preceding = self.statistics("firsts", known, 5), self.statistics("words", known, 1)[:, 0]
         pairs = max(s.pairs, 1)
         by_word = (preceding - s.word_discounts[np.minimum(preceding, 3)]) / pairs
         by_word += (s.rest / pairs if s.pairs else 1.0) / (s.distinct + 1)
