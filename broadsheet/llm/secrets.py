@@ -171,7 +171,7 @@ def spans_text(spans: Column) -> Column:
 def secrets_by_document(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: how many secrets of each fixed kind it holds, a digest of them, and all spans."""
     found = find_secrets(read_source(spark, tables_dir, "documents").select("doc_id", "text"))
-    counts = [F.size(F.filter("base_spans", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{k}")
-              for i, k in enumerate(PATTERNS)]
+    kinds = F.transform("base_spans", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{k}") for i, k in enumerate(PATTERNS)]
     return found.select("doc_id", *counts, F.sha2(spans_text(F.col("base_spans")), 256).alias("base_sha256"),
                         spans_text(F.col("spans")).alias("spans"))
