@@ -6,7 +6,9 @@ frac(i * golden ratio) in the unit interval, which the cumulative weights map to
 so every stretch of the schedule holds the sources near their weights. The k-th slot of a
 source takes its k-th block, going round again for sources that repeat. All steps are
 DataFrame operations, and ranks and running sums are taken within small chunks first, so
-no source or schedule passes through one task.
+no source or schedule passes through one task. Tables that grow with the texts are joined by
+merging: their runs of numbers pack so well that Spark would take them for small and broadcast
+them, which fills the driver's memory.
 """
 
 from __future__ import annotations
@@ -79,12 +81,12 @@ def schedule(sources: DataFrame) -> DataFrame:
     high = F.floor(F.col("slot") / (1 << 20))
     point = (high * ((GOLDEN * (1 << 20)) % 1.0)) % 1.0 + (F.col("slot") % (1 << 20)) * GOLDEN
     points = slots.withColumn("point", point % 1.0).withColumn("cell", F.floor(F.col("point") * CELLS))
-    drawn = points.join(cells, "cell").filter("point >= low and point < high").select("slot", "chunk", "source_id", "slots")
+    drawn = points.join(F.broadcast(cells), "cell").filter("point >= low and point < high").select("slot", "chunk", "source_id", "slots")
     counts = drawn.groupBy("source_id", "slots", "chunk").count()
     running = W.partitionBy("source_id").orderBy("chunk").rowsBetween(W.unboundedPreceding, -1)
     starts = counts.select("source_id", "chunk", F.coalesce(F.sum("count").over(running), F.lit(0)).alias("before"))
     in_chunk = F.row_number().over(W.partitionBy("source_id", "chunk").orderBy("slot")) - 1
-    ranked = (drawn.withColumn("place", in_chunk).join(starts, ["source_id", "chunk"])
+    ranked = (drawn.withColumn("place", in_chunk).join(starts.hint("merge"), ["source_id", "chunk"])
               .select("slot", "source_id", (F.col("before") + F.col("place")).cast("long").alias("rank"), "slots")
               .filter("rank < slots"))
     short = (bounds.join(counts.groupBy("source_id").agg(F.sum("count").alias("have")), "source_id", "left")
@@ -125,7 +127,7 @@ def mix(docs: DataFrame, text: str = "text", source: str = "source", key: str =
     earlier = W.partitionBy("source_id").orderBy("part").rowsBetween(W.unboundedPreceding, -1)
     starts = sums.select("source_id", "part", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("before"))
     inner = W.partitionBy("source_id", "part").orderBy("place", "key", "size", "row").rowsBetween(W.unboundedPreceding, 0)
-    lined = (lined.withColumn("end", F.sum("size").over(inner)).join(starts, ["source_id", "part"])
+    lined = (lined.withColumn("end", F.sum("size").over(inner)).join(starts.hint("merge"), ["source_id", "part"])
              .withColumn("end", F.col("before") + F.col("end")).withColumn("start", F.col("end") - F.col("size")))
 
     # Block b of a source covers its words from edge(b) to edge(b + 1).
@@ -142,9 +144,9 @@ def mix(docs: DataFrame, text: str = "text", source: str = "source", key: str =
     round_ = F.floor(F.col("rank") / F.col("blocks"))
     slots = slots.select("source_id", (F.col("rank") % F.col("blocks")).alias("block"),
                          (F.round("target") - round_ * F.col("source_size")).cast("long").alias("stop"))
-    taken = (pieces.join(slots, ["source_id", "block"])
+    taken = (pieces.join(slots.hint("merge"), ["source_id", "block"])
              .groupBy("row").agg(F.sum(F.greatest(F.lit(0), F.least("high", "stop") - F.col("low"))).alias("taken")))
-    return placed.join(taken, "row", "left").select(
+    return placed.join(taken.hint("merge"), "row", "left").select(
         F.col("key").alias(key), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
 
 

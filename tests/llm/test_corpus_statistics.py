@@ -30,6 +30,15 @@ def test_mix_takes_each_source_s_target(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_mix_broadcasts_no_table_that_grows_with_the_texts(spark):
+    docs = spark.range(300).selectExpr("id doc_id", "repeat('w ', 40) text", "'web' source")
+    mixed = mixing.mix(docs, block_words=8)
+    mixed.collect()
+    plan = mixed._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    merged = [line for line in plan.splitlines() if "SortMergeJoin" in line]
+    assert len(merged) == 4 and sum("row#" in line or "block#" in line for line in merged) == 2, plan
+
+
 def test_targets_share_what_is_above_the_limit(spark):
     sources = spark.createDataFrame([(1, 10, 3), (2, 1000, 1), (3, 20, 2), (4, 0, 1)], "source_id int, source_size long, weight int")
     got = {r.source_id: r.target for r in mixing.word_targets(sources).collect()}
