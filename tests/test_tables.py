@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from broadsheet.operators.dimensions import DIM_ARTICLES, build_dimension
 from broadsheet.operators.upsert import BatchKeyError, upsert_table
 from broadsheet.plans import changes as C
+from broadsheet.plans import gold
 from broadsheet.sources import landing as L
 from broadsheet.sources.tables import read_source
 from broadsheet.warehouse import Warehouse
@@ -157,3 +158,13 @@ def test_job_run_twice_replaces_its_table_in_a_named_warehouse(spark, small_dir)
     for _ in range(2):
         assert rows_of(gold.zorder_engagement_write(spark, small_dir, wh=wh)) == want
         assert wh.table(spark, "gold", "fact_view_engagement_zordered").count() == len(want)
+
+
+def test_ad_fact_stays_small_enough_to_be_compiled(spark, small_dir):
+    """Java only interprets methods of 8,000 bytes of code or more."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        code = gold.fact_ad_performance(spark, small_dir)._jdf.queryExecution().debug().codegenToSeq()
+        assert max(code.apply(i)._3().maxMethodCodeSize() for i in range(code.size())) < 8000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
