@@ -168,3 +168,10 @@ def test_ad_fact_stays_small_enough_to_be_compiled(spark, small_dir):
         assert max(code.apply(i)._3().maxMethodCodeSize() for i in range(code.size())) < 8000
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_masked_fact_is_published_as_its_tasks_made_it(spark, small_dir):
+    wh = Warehouse.fresh(spark, "test")
+    gold.zorder_write(spark, small_dir, wh=wh)
+    # Regrouping the rows by partition would shuffle them all and join this small table into one file.
+    assert len(wh.table(spark, "gold", "fact_ad_performance").inputFiles()) > 1
