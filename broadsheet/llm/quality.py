@@ -2,25 +2,32 @@
 
 The Bradley-Terry model gives each document a strength, here a weighted sum of features of
 its text, and takes the chance that one is preferred to another as the logistic function of
-the difference. Its weights are fitted by logistic loss on feature differences between
-labelled good and bad documents. Documents are accepted above a quantile of the scores.
+the difference. Its weights are fitted by logistic loss on feature differences between every
+labelled good and every labelled bad document. Documents are accepted above a quantile of the
+scores.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from functools import reduce
+from operator import add
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet.llm import words
+from broadsheet.llm.storage import stored
 from broadsheet.sources.tables import read_source
 
 FEATURES = ("log_words", "word_length", "upper", "digits", "symbols", "stops", "bars", "lines", "marked_words",
             "shouted_words", "lone_symbols", "distinct_words", "commonest_word", "repeated_pairs", "long_words")
-#: Labelled documents that the fit uses at most, the first by a hash of their key.
-MOST_LABELLED = 20_000
-PAIRS = 60_000
+#: What all pairs together weigh against the penalty on large weights.
+PAIRS_WEIGHT = 60_000
+#: Steps of strength that the fit tells apart when it compares documents.
+LEVELS = 1024
 ACCEPT = 0.7
 
 
@@ -92,53 +99,109 @@ def text_features(column: pa.Array) -> list[np.ndarray]:
 class QualityModel:
     """Weights of a document's strength, and the strength from which documents are accepted."""
 
-    def __init__(self, middle: np.ndarray, scale: np.ndarray, weights: np.ndarray, threshold: float):
+    def __init__(self, middle: np.ndarray, scale: np.ndarray, weights: np.ndarray, threshold: float = 0.0):
         self.middle, self.scale, self.weights, self.threshold = middle, scale, weights, threshold
 
-    @staticmethod
-    def expand(x: np.ndarray) -> np.ndarray:
-        """Features and their square roots, which tell none from a little."""
-        return np.hstack([x, np.sqrt(np.abs(x))])
-
-    def strength(self, features: np.ndarray) -> np.ndarray:
-        return np.clip((self.expand(features) - self.middle) / self.scale, -5, 5) @ self.weights
+    def strength(self, features: Column) -> Column:
+        """The weighted sum of the features and their square roots, which tell none from a little."""
+        x = [features[i].cast("double") for i in range(len(FEATURES))]
+        x += [F.sqrt(F.abs(c)) for c in x]
+        parts = zip(x, self.middle.tolist(), self.scale.tolist(), self.weights.tolist())
+        return reduce(add, [F.greatest(F.lit(-5.0), F.least(F.lit(5.0), (c - m) / s)) * w for c, m, s, w in parts])
 
-    def score(self, features: np.ndarray) -> np.ndarray:
+    def score(self, features: Column) -> Column:
         """From 0 to 1, rising with strength, and :data:`ACCEPT` at the threshold."""
-        x = self.strength(features) - self.threshold + np.log(ACCEPT / (1 - ACCEPT))
-        return 1 / (1 + np.exp(-np.clip(x, -50, 50)))
+        x = self.strength(features) - F.lit(self.threshold) + float(np.log(ACCEPT / (1 - ACCEPT)))
+        return 1 / (1 + F.exp(-F.greatest(F.lit(-50.0), F.least(F.lit(50.0), x))))
 
 
-def fit(features: np.ndarray, good: np.ndarray, pairs: int = PAIRS, penalty: float = 1.0, seed: int = 7) -> QualityModel:
-    """Fit by Newton steps on ``pairs`` random pairs of one good and one bad document.
+def _expand(x: np.ndarray) -> np.ndarray:
+    return np.hstack([x, np.sqrt(np.abs(x))])
 
-    The threshold is the quantile of the documents' strengths below which their share of
-    bad ones lies. With one class only, every document is as likely as that class.
+
+def _total(rows: DataFrame, function: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum of ``function`` of expanded features and ``good`` over all batches; tasks return only their sums."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            x = batch.column("features").flatten().to_numpy().reshape(-1, len(FEATURES)).astype(float)
+            part = function(_expand(x), batch.column("good").to_numpy(zero_copy_only=False).astype(bool))
+            total = part if total is None else total + part
+        if total is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["total"])
+    return sum(np.frombuffer(r["total"]) for r in rows.select("features", "good").mapInArrow(run, "total binary").collect())
+
+
+def _fit_weights(rows: DataFrame, middle: np.ndarray, scale: np.ndarray, spread: np.ndarray, penalty: float) -> np.ndarray:
+    """Newton steps on the loss of all pairs of a good and a bad document.
+
+    A pair's loss depends on its two strengths only. So documents are summed by level of strength, and
+    levels are compared instead of documents: the work grows with the documents, not with their pairs.
+    ``spread`` is the features' covariance.
     """
-    x = QualityModel.expand(features.astype(float)) if len(features) else np.zeros((0, 2 * len(FEATURES)))
-    middle = x.mean(0) if len(x) else np.zeros(x.shape[1])
-    scale = np.maximum(x.std(0), 1e-3) if len(x) else np.ones(x.shape[1])
-    weights = np.zeros(x.shape[1])
-    model = QualityModel(middle, scale, weights, 0.0)
-    if not len(x) or good.all() or not good.any():
-        model.threshold = 0.0 if not len(x) or good.all() else np.inf
-        return model
-    z = np.clip((x - middle) / scale, -5, 5)
-    draw = np.random.default_rng(seed)
-    better, worse = np.flatnonzero(good), np.flatnonzero(~good)
-    d = z[draw.choice(better, pairs)] - z[draw.choice(worse, pairs)]
+    size = len(middle)
+    weights = np.zeros(size)
     for _ in range(25):
-        p = 1 / (1 + np.exp(-np.clip(d @ weights, -30, 30)))
-        slope = d.T @ (1 - p) - penalty * weights
-        curve = (d * (p * (1 - p))[:, None]).T @ d + penalty * np.eye(len(weights))
+        # Levels cover eight deviations, and stay the same in the last steps, so that these settle.
+        reach = 2.0 ** np.ceil(np.log2(8 * np.sqrt(max(weights / scale @ spread @ (weights / scale), 0)) + 1))
+
+        def levels(x, good, weights=weights, reach=reach):
+            z = np.clip((x - middle) / scale, -5, 5)
+            level = np.clip((z @ weights / reach + 1) / 2 * LEVELS, 0, LEVELS - 1).astype(int)
+            return z, level + LEVELS * good
+
+        def sums(x, good, levels=levels):
+            z, level = levels(x, good)
+            return np.concatenate([np.bincount(level, c, 2 * LEVELS) for c in [np.ones(len(z)), *z.T]])
+
+        found = _total(rows, sums).reshape(1 + size, 2, LEVELS)
+        (n_bad, n_good), (bad, good) = found[0], found[1:].transpose(1, 2, 0)
+        strength = found[1:].transpose(1, 2, 0) @ weights / np.maximum(found[0], 1)
+        weight = PAIRS_WEIGHT / (n_bad.sum() * n_good.sum())
+        wrong = weight / (1 + np.exp(np.clip(strength[1][:, None] - strength[0], -30, 30)))
+        curved = wrong * (1 - wrong / weight)
+        slope = (wrong @ n_bad) @ good - (n_good @ wrong) @ bad - penalty * weights
+        bend = np.concatenate([n_good @ curved, curved @ n_bad])
+
+        def squares(x, good, levels=levels, bend=bend):
+            z, level = levels(x, good)
+            return ((z * bend[level][:, None]).T @ z).ravel()
+
+        across = good.T @ curved @ bad
+        curve = _total(rows, squares).reshape(size, size) - across - across.T + penalty * np.eye(size)
         step = np.linalg.solve(curve, slope)
-        weights += step
-        if np.abs(step).max() < 1e-6:
+        weights = weights + step
+        if np.abs(step).max() < 2e-3:
             break
-    ranked = np.sort(z @ weights)
-    at = int(round((~good).mean() * len(ranked)))
-    # Half way between the neighbours of the quantile, so that neither side touches it.
-    model.threshold = float((ranked[max(at - 1, 0)] + ranked[min(at, len(ranked) - 1)]) / 2)
+    return weights.round(6)  # the order in which tasks are summed shows only in later digits
+
+
+def _between(values: DataFrame, below: int, rows: int, error: float = 1e-3) -> float:
+    """Half way between the ``below``-th smallest ``strength`` and the next, so that neither side touches it."""
+    ranks = [max((below - 1) / rows - 2 * error, 0.0), min((below + 1) / rows + 2 * error, 1.0)]
+    first, last = values.approxQuantile("strength", ranks, error)
+    before = values.filter(F.col("strength") < first).count()
+    near = values.filter(F.col("strength").between(first, last)).groupBy("strength").count().orderBy("strength").collect()
+    up_to = before + np.cumsum([r["count"] for r in near])
+    return sum(near[np.searchsorted(up_to, rank)]["strength"] for rank in (below, below + 1)) / 2
+
+
+def fit(rows: DataFrame, penalty: float = 1.0) -> QualityModel:
+    """Fit on all rows of ``features`` and ``good``, read several times, by comparing each good with each bad one.
+
+    The threshold is the quantile of the documents' strengths below which their share of
+    bad ones lies. With one class only, every document is as likely as that class.
+    """
+    found = _total(rows, lambda x, good: np.concatenate([[len(x), good.sum()], x.sum(0), (x.T @ x).ravel()]))
+    size = 2 * len(FEATURES)
+    n, n_good = (int(found[0]), int(found[1])) if np.ndim(found) else (0, 0)
+    if n_good in (0, n):
+        return QualityModel(np.zeros(size), np.ones(size), np.zeros(size), 0.0 if n_good == n else np.inf)
+    middle = (found[2:2 + size] / n).round(9)
+    spread = found[2 + size:].reshape(size, size) / n - np.outer(middle, middle)
+    scale = np.maximum(np.sqrt(np.maximum(spread.diagonal(), 0)), 1e-3).round(9)
+    model = QualityModel(middle, scale, _fit_weights(rows, middle, scale, spread, penalty))
+    model.threshold = _between(rows.select(model.strength(F.col("features")).alias("strength")), n - n_good, n)
     return model
 
 
@@ -147,26 +210,24 @@ def with_features(docs: DataFrame, keep: list[str], text: str = "text") -> DataF
     return words.add_columns(docs, text, lambda: text_features, [("features", "array<float>")], keep)
 
 
-def learn(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> QualityModel:
-    """Fit on labelled documents whose key is in a training fold; uses at most ``most`` of them.
+def learn_from_features(features: DataFrame, labels: DataFrame) -> QualityModel:
+    """Fit on all labelled documents in a training fold, given the ``features`` of documents by ``doc_id``.
 
-    ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad; others are ignored).
+    ``labels`` has ``doc_id``, ``held_out`` and ``quality`` (1 good, 0 bad; others are ignored).
     """
-    known = labels.filter("quality in (0, 1) and not held_out").select("doc_id", "quality")
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(most)
-    rows = with_features(docs.join(F.broadcast(chosen), "doc_id"), ["quality"]).toPandas()
-    features = np.array(rows["features"].tolist(), np.float32).reshape(-1, len(FEATURES))
-    return fit(features, rows["quality"].to_numpy(bool))
+    known = labels.filter("quality in (0, 1) and not held_out").select("doc_id", (F.col("quality") == 1).alias("good"))
+    return fit(stored(features.join(known, "doc_id").select("features", "good"), "labelled-features"))
+
+
+def learn(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """:func:`learn_from_features` of the documents' texts."""
+    return learn_from_features(with_features(docs, ["doc_id"]), labels)
 
 
 def add_score(docs: DataFrame, model: QualityModel, keep: list[str], text: str = "text") -> DataFrame:
     """``keep`` columns of ``docs`` with the ``score`` of its text; null and empty texts are scored alike."""
-    def compute():
-        def function(column: pa.Array) -> list:
-            features = text_features(column)[0].flatten().to_numpy().reshape(-1, len(FEATURES))
-            return [pa.array(model.score(features.astype(float)))]
-        return function
-    return words.add_columns(docs, text, compute, [("score", "double")], keep)
+    found = words.add_columns(docs, text, lambda: text_features, [("score", "array<float>")], keep)
+    return found.withColumn("score", model.score(F.col("score")))
 
 
 def held_out(key: str = "doc_id", parts: int = 4, part: int = 2):
@@ -174,15 +235,11 @@ def held_out(key: str = "doc_id", parts: int = 4, part: int = 2):
     return F.coalesce(F.crc32(F.col(key).cast("string")) % parts == part, F.lit(False))
 
 
-def learn_from_tables(spark: SparkSession, tables_dir: str) -> QualityModel:
-    """The model fitted on the labelled documents outside the held-out fold."""
-    labels = read_source(spark, tables_dir, "labels").withColumn("held_out", held_out())
-    return learn(read_source(spark, tables_dir, "documents").select("doc_id", "text"), labels)
-
-
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: a quality score from 0 to 1, and whether it is accepted."""
     docs = read_source(spark, tables_dir, "documents").select("doc_id", "text")
-    scored = add_score(docs, learn_from_tables(spark, tables_dir), ["doc_id"])
+    features = stored(with_features(docs, ["doc_id"]), "text-features")
+    model = learn_from_features(features, read_source(spark, tables_dir, "labels").withColumn("held_out", held_out()))
+    scored = features.select("doc_id", model.score(F.col("features")).alias("score"))
     return scored.select("doc_id", held_out().alias("held_out"), "score",
                          (F.col("score") >= ACCEPT).cast("int").alias("predicted"))
