@@ -40,6 +40,29 @@ def test_upsert_rejects_bad_batch_and_leaves_target(spark, rows):
     assert [tuple(r) for r in wh.table(spark, "gold", "t").select("k", "v").collect()] == [(1, "a")]
 
 
+def test_bad_first_batch_is_rejected_before_its_partitions_are_written(spark):
+    wh = Warehouse.fresh(spark, "test")
+    with pytest.raises(BatchKeyError):
+        upsert_table(spark.createDataFrame([(1, "x", "p"), (1, "y", "q")], SCHEMA), wh, "gold", "t", ["k"], ["part"])
+    assert not os.path.exists(wh.path("gold", "t").removeprefix("file:"))
+
+
+def test_table_of_many_partitions_is_listed_in_few_tasks(spark):
+    wh = Warehouse.fresh(spark, "test")
+    rows = [(i, str(i % 8), f"p{i // 8}") for i in range(160)] + [(160, "", None)]
+    upsert_table(spark.createDataFrame(rows, SCHEMA), wh, "gold", "t", ["k"], ["v", "part"])
+    sc = spark.sparkContext
+    sc.setJobGroup(wh.root, "reading the table")
+    try:
+        got = {tuple(r) for r in wh.table(spark, "gold", "t").select("k", "v", "part").collect()}
+        jobs = [sc.statusTracker().getJobInfo(j) for j in sc.statusTracker().getJobIdsForGroup(wh.root)]
+        tasks = sum(sc.statusTracker().getStageInfo(s).numTasks for j in jobs for s in j.stageIds)
+    finally:
+        sc._jsc.clearJobGroup()
+    assert got == {*rows[:-1], (160, None, None)}
+    assert tasks < 100
+
+
 def test_upsert_dim_articles_keeps_keys_and_repeats_cleanly(spark, small_dir):
     dim = build_dimension(read_source(spark, small_dir, "bronze_articles"), DIM_ARTICLES)
     before = {r.dim_articles_hash_key: r.dim_articles_sk_id for r in dim.collect()}
