@@ -183,6 +183,19 @@ def test_job_run_twice_replaces_its_table_in_a_named_warehouse(spark, small_dir)
         assert wh.table(spark, "gold", "fact_view_engagement_zordered").count() == len(want)
 
 
+def test_clustering_opens_the_published_files_once(spark, small_dir, monkeypatch):
+    facts, cluster = [], gold.cluster_by_keys
+
+    def watched(fact, *args):
+        facts.append((fact, fact.storageLevel.useMemory))
+        return cluster(fact, *args)
+
+    monkeypatch.setattr(gold, "cluster_by_keys", watched)
+    gold.zorder_engagement_write(spark, small_dir)
+    (fact, kept), = facts
+    assert kept and not fact.storageLevel.useMemory
+
+
 def test_ad_fact_stays_small_enough_to_be_compiled(spark, small_dir):
     """Java only interprets methods of 8,000 bytes of code or more."""
     spark.conf.set("spark.sql.adaptive.enabled", "false")
